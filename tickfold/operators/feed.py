@@ -50,11 +50,12 @@ ENCODED_KEYS = {
     "unknown": ["event_type", "raw_data", "timestamp"],
 }
 
-_M = F.col("msg")
+def _m() -> Column:
+    return F.col("msg")
 
 
 def _f(name: str) -> Column:
-    return F.variant_get(_M, f"$.{name}", "variant")
+    return F.variant_get(_m(), f"$.{name}", "variant")
 
 
 def _has(name: str) -> Column:
@@ -62,15 +63,15 @@ def _has(name: str) -> Column:
 
 
 def _str(name: str) -> Column:
-    return F.try_variant_get(_M, f"$.{name}", "string")
+    return F.try_variant_get(_m(), f"$.{name}", "string")
 
 
 def _dbl(name: str) -> Column:
-    return F.try_variant_get(_M, f"$.{name}", "double")
+    return F.try_variant_get(_m(), f"$.{name}", "double")
 
 
 def _long(name: str) -> Column:
-    return F.try_variant_get(_M, f"$.{name}", "bigint")
+    return F.try_variant_get(_m(), f"$.{name}", "bigint")
 
 
 def _millis(name: str) -> Column:
@@ -149,7 +150,7 @@ def _wide_values(kind: str) -> dict[str, Column]:
     if kind == "trade":
         return {"event_type": F.lit("trade"), "symbol": _sym_or_symbol(F.lit(None)), "timestamp": _millis("t"),
                 "price": _dbl("p"), "size": _dbl("s"), "exchange": _long("x"),
-                "conditions": F.try_variant_get(_M, "$.c", "array<int>"), "trade_id": _str("i")}
+                "conditions": F.try_variant_get(_m(), "$.c", "array<int>"), "trade_id": _str("i")}
     if kind == "quote":
         return {"event_type": F.lit("quote"), "symbol": _sym_or_symbol(F.lit(None)), "timestamp": _millis("t"),
                 "bid_price": _dbl("bp"), "bid_size": _dbl("bs"), "ask_price": _dbl("ap"), "ask_size": _dbl("as"),

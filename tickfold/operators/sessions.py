@@ -55,7 +55,8 @@ def filter_session_watchlist(ticks: DataFrame, watchlist: DataFrame, open_hour:
     labelled = market_session(ticks, open_hour).withColumn("_list", mapping[F.col("session")])
     lists = bounded_broadcast(
         watchlist.select(F.col("list_name").alias("_list"), "symbol").distinct())
-    return labelled.join(lists, on=["_list", "symbol"], how="left_semi").drop("_list")
+    return (labelled.join(lists, on=["_list", "symbol"], how="left_semi")
+            .select("timestamp", "symbol", "seq", "ingested_at", "session"))
 
 
 def _daily_ends(ticks: DataFrame) -> DataFrame:
