@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickfold.functions.columns import bucket_start, ratio6, round6, tick_order, to_double
+from tickfold.functions.columns import ratio6, tick_order, to_double
 
 TRADE_WIDTH = 30
 PRICE_WIDTH = 10
@@ -35,7 +35,9 @@ _WIDE = T.DecimalType(38, 0)
 
 
 def _grouped(ticks: DataFrame, width: int):
-    return ticks.groupBy(bucket_start("timestamp", width).alias("timestamp"), F.col("symbol"))
+    # Group by the window struct itself (not its start): on a stream the
+    # struct carries the event-time watermark, so finished buckets leave state.
+    return ticks.groupBy(F.window("timestamp", f"{int(width)} seconds").alias("_w"), F.col("symbol"))
 
 
 def _vwap_parts() -> list[Column]:
@@ -62,7 +64,7 @@ def trade_rollup(ticks: DataFrame, width: int = TRADE_WIDTH, exact: bool = False
         F.sum("volume").alias("volume_30sec"),
     )
     out = agg.select(
-        "timestamp", "symbol", "trades_30sec", "ticks_30sec",
+        F.col("_w.start").alias("timestamp"), "symbol", "trades_30sec", "ticks_30sec",
         ratio6(F.col("trades_30sec").cast(_WIDE), F.col("ticks_30sec")).alias("avg_trades_per_tick"),
         "volume_30sec",
     )
@@ -85,7 +87,7 @@ def price_rollup(ticks: DataFrame, width: int = PRICE_WIDTH, exact: bool = False
         *_vwap_parts(),
     )
     out = agg.select(
-        "timestamp", "symbol", "current_price", "open_price", "high_price", "low_price",
+        F.col("_w.start").alias("timestamp"), "symbol", "current_price", "open_price", "high_price", "low_price",
         "volume_10sec", "trades_10sec", "tick_count",
         (F.col("high_price") - F.col("low_price")).alias("price_range_10sec"),
         ratio6(F.col("_sp"), F.col("tick_count")).alias("avg_price_10sec"),
@@ -108,7 +110,7 @@ def risk_rollup(ticks: DataFrame, width: int = RISK_WIDTH, exact: bool = False)
         *_vwap_parts(),
     )
     out = agg.select(
-        "timestamp", "symbol", "current_price",
+        F.col("_w.start").alias("timestamp"), "symbol", "current_price",
         ratio6(F.col("_sp"), F.col("price_updates_20sec")).alias("avg_price_20sec"),
         F.round(F.col("_sd"), 6).cast(T.DecimalType(38, 6)).alias("price_stddev_20sec"),
         "high_20sec", "low_20sec", "price_updates_20sec",
@@ -139,7 +141,7 @@ def momentum_rollup(ticks: DataFrame, width: int = MOMENTUM_WIDTH, exact: bool =
         F.size(F.collect_set("price")).cast("bigint").alias("unique_prices"),
     )
     out = agg.select(
-        "timestamp", "symbol", "current_price", "period_open", "high_15sec", "low_15sec",
+        F.col("_w.start").alias("timestamp"), "symbol", "current_price", "period_open", "high_15sec", "low_15sec",
         "volume_15sec", "trades_15sec", "tick_count_15sec",
         ratio6(F.col("volume_15sec").cast(_WIDE), F.col("tick_count_15sec")).alias("avg_volume_per_trade"),
         "unique_prices",

@@ -49,13 +49,15 @@ def backfill(records: DataFrame, table: str, quarantine: str) -> None:
     """Load a topic capture into the tick table (partitioned by UTC date) and
     its rejects into the quarantine table.
 
-    Re-read copies are removed first.  Both outputs are written with
+    Re-read copies are removed first.  The record's timestamp (its arrival)
+    is stored as ``ingested_at``.  Both outputs are written with
     ``overwrite``, so a rerun on the same capture replaces rather than
     appends.  The decode is a projection, so it is simply evaluated once per
     output instead of being cached.
     """
     decoded = Dec.decode_records(Dec.distinct_records(records))
-    (decoded.where(F.col("reason").isNull()).select(*STORED_COLUMNS)
+    (decoded.where(F.col("reason").isNull())
+     .select(*STORED_COLUMNS, F.col("received_at").alias("ingested_at"))
      .withColumn("date", F.to_date("timestamp"))
      .write.mode("overwrite").partitionBy("date").parquet(table))
     (decoded.where(F.col("reason").isNotNull())
