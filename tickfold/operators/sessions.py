@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickfold.functions.columns import pct, round6, tick_order, to_double, utc_day
+from tickfold.functions.columns import pct, tick_order, to_double, utc_day
 from tickfold.functions.joins import bounded_broadcast
 from tickfold.sources.tables import watchlist_symbols
 
