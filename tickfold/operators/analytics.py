@@ -5,10 +5,11 @@ and looks back by *rows*, not by time: after an empty bucket "one minute
 ago" spans more than a minute, and gaps are never filled.  Moving means
 include the current row and start short.
 
-All lags and frames of one view share one window specification, so Catalyst
-plans a single sort per view.  The window partitions hold rollup rows, whose
-number per symbol is bounded by the time span divided by the bucket width,
-not by the tick volume.
+All lags and frames of one view share one window specification partitioned
+by (symbol, day), so Catalyst plans a single sort per view; ``with_history``
+gives every day the preceding rows its lags need, so a window task never
+holds a symbol's whole history.  Each view reads its rollup several times,
+so callers should pass a stored (checkpointed) rollup.
 
 Labels compare exact values.  Means over a frame are never divided out for a
 comparison: ``x > 1.5 * sum / n`` is evaluated as ``2 * x * n > 3 * sum`` in
@@ -28,13 +29,66 @@ _WIDE = T.DecimalType(38, 0)
 
 
 def _by_symbol() -> Window:
-    return Window.partitionBy("symbol").orderBy("timestamp")
+    return Window.partitionBy("symbol", "_part").orderBy("timestamp")
 
 
 def _frame(rows_back: int) -> Window:
     return _by_symbol().rowsBetween(-rows_back, Window.currentRow)
 
 
+def with_history(rollup: DataFrame, lookback: int, running: list[str] = ()) -> DataFrame:
+    """Rows of ``rollup`` laid out for windows partitioned by (symbol, day).
+
+    Each row gets ``_part`` (its UTC day) and ``_halo = false``.  Every day
+    also receives, as ``_halo = true`` rows, copies of the ``lookback`` rows of
+    the symbol that precede it -- however many earlier days they come from --
+    so lags and frames of up to ``lookback`` rows computed within (symbol,
+    day) equal those over the whole history.  For each column in ``running``
+    a ``_before_<col>`` holds the symbol's total over all earlier days, to
+    offset running sums.
+
+    A window task then holds one symbol-day plus ``lookback`` rows, never a
+    symbol's whole history.  One aggregate per (symbol, day) yields the day's
+    row count, its totals and its last ``lookback`` rows; the halos are built
+    from that small table alone, so the rollup rows themselves are shuffled
+    once, into the final window.
+    """
+    cols = rollup.columns
+    r = rollup.withColumn("_day", F.to_date("timestamp"))
+    rows = F.struct(*[F.col(c) for c in cols])
+    days = r.groupBy(F.col("symbol").alias("_sym"), F.col("_day").alias("_d")).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        # The day's last rows, newest first: ``timestamp`` leads the struct
+        # and is unique within a symbol.
+        F.slice(F.sort_array(F.collect_list(rows), asc=False), 1, lookback).alias("_tail"),
+        *[F.sum(c).alias(f"_tot_{c}") for c in running])
+    order = Window.partitionBy("_sym").orderBy("_d")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        "_sym", "_d", "_cnt", "_tail",
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
+        *[F.coalesce(F.sum(f"_tot_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in running])
+    # Each day can feed the halos of the next ``lookback`` days at most,
+    # since every day holds at least one row.
+    days = days.withColumn("_next", F.collect_list(F.struct(F.col("_d").alias("d"), F.col("_before").alias("b")))
+                           .over(order.rowsBetween(1, lookback)))
+    # Row i (0 = newest) of a day's tail has index _before + _cnt - 1 - i
+    # within the symbol; a later day needs it when that index falls in the
+    # day's ``lookback`` preceding rows.
+    tail = days.select("_before", "_cnt", "_next", F.posexplode("_tail").alias("_i", "_row"))
+    halo = (tail.select("*", F.explode("_next").alias("_t"))
+            .where(F.col("_before") + F.col("_cnt") - 1 - F.col("_i") >= F.col("_t.b") - F.lit(lookback))
+            .select(*[F.col(f"_row.{c}").alias(c) for c in cols],
+                    F.col("_t.d").alias("_part"), F.lit(True).alias("_halo")))
+    own = r.select(*cols, F.col("_day").alias("_part"), F.lit(False).alias("_halo"))
+    ext = own.unionByName(halo)
+    if not running:
+        return ext
+    offsets = days.select("_sym", "_d", *[f"_before_{c}" for c in running])
+    joined = ext.join(offsets, ext["symbol"].eqNullSafe(offsets["_sym"]) & (ext["_part"] == offsets["_d"]), "left")
+    return joined.select(*cols, "_part", "_halo", *[F.col(f"_before_{c}") for c in running])
+
+
 def _above(x: Column, num: int, den: int, total: Column, n: Column) -> Column:
     """``x > (num/den) * (total / n)`` without division (``n > 0``)."""
     return x * n * F.lit(den) > total * F.lit(num)
@@ -48,16 +102,19 @@ def trade_analytics(trade_rollup_exact: DataFrame) -> DataFrame:
     """Trade growth, momentum and activity per symbol over the trade rollup."""
     w = _by_symbol()
     t = F.col("trades_30sec")
-    df = trade_rollup_exact.select(
+    ext = with_history(trade_rollup_exact, 4, running=["trades_30sec"])
+    own_t = F.when(~F.col("_halo"), t)
+    df = ext.select(
         "*",
-        F.sum(t).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cumulative_trades"),
+        (F.col("_before_trades_30sec")
+         + F.sum(own_t).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("cumulative_trades"),
         F.lag(t, 1).over(w).alias("_t1"),
         F.lag(t, 2).over(w).alias("_t2"),
         F.sum(t).over(_frame(4)).alias("_s5"),
         F.count(t).over(_frame(4)).alias("_n5"),
     )
     t1, t2, s5, n5 = F.col("_t1"), F.col("_t2"), F.col("_s5"), F.col("_n5")
-    out = df.select(
+    out = df.where(~F.col("_halo")).select(
         "timestamp", "symbol", "trades_30sec", "cumulative_trades", "avg_trades_per_tick", "volume_30sec",
         ratio6(s5.cast(_WIDE), n5).alias("avg_trades_150sec"),
         F.coalesce(t - t1, F.lit(0).cast("bigint")).alias("trade_growth_30sec"),
@@ -79,8 +136,8 @@ def price_analytics(price_rollup_exact: DataFrame) -> DataFrame:
     w = _by_symbol()
     p = F.col("current_price")
     lags = {n: F.lag(p, n).over(w) for n in (1, 6, 18, 30)}
-    df = price_rollup_exact.select(
-        "*", *[lags[n].alias(f"_p{n}") for n in lags])
+    df = with_history(price_rollup_exact, 30).select(
+        "*", *[lags[n].alias(f"_p{n}") for n in lags]).where(~F.col("_halo"))
     o = F.col("open_price")
     out = df.select(
         "timestamp", "symbol", "current_price", "open_price", "high_price", "low_price",
@@ -105,12 +162,12 @@ def risk_analytics(risk_rollup_exact: DataFrame) -> DataFrame:
     """Risk level and volatility trend per symbol."""
     w = _by_symbol()
     v = F.col("volatility_pct_20sec")
-    df = risk_rollup_exact.select(
+    df = with_history(risk_rollup_exact, 4).select(
         "*",
         F.lag(v, 1).over(w).alias("_v1"),
         F.sum(v).over(_frame(4)).alias("_s5"),
         F.count(v).over(_frame(4)).alias("_n5"),
-    )
+    ).where(~F.col("_halo"))
     v1, s5, n5 = F.col("_v1"), F.col("_s5"), F.col("_n5")
     out = df.select(
         "timestamp", "symbol", "current_price", "volatility_pct_20sec", "price_stddev_20sec", "vwap_20sec",
@@ -133,14 +190,14 @@ def momentum_analytics(momentum_rollup_exact: DataFrame) -> DataFrame:
     """Price and volume momentum, trend strength and volume class."""
     w = _by_symbol()
     p, u = F.col("current_price"), F.col("volume_15sec")
-    df = momentum_rollup_exact.select(
+    df = with_history(momentum_rollup_exact, 3).select(
         "*",
         F.lag(p, 1).over(w).alias("_p1"),
         F.lag(u, 1).over(w).alias("_u1"),
         F.sum(p).over(_frame(3)).alias("_sp"),
         F.sum(u).over(_frame(3)).alias("_su"),
         F.count(F.lit(1)).over(_frame(3)).alias("_n"),
-    )
+    ).where(~F.col("_halo"))
     p1, u1, sp, su, n = F.col("_p1"), F.col("_u1"), F.col("_sp"), F.col("_su"), F.col("_n")
     hi, lo = F.col("high_15sec"), F.col("low_15sec")
     strong = _above(u, 6, 5, su, n)

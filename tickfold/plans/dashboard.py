@@ -8,8 +8,8 @@ DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickfold.functions.columns import to_double
 from tickfold.operators import analytics as A
 from tickfold.operators import dashboard as D
 from tickfold.operators import rollups as R
@@ -35,25 +35,42 @@ def momentum_rollup(spark: SparkSession, folder: str, width: int = R.MOMENTUM_WI
     return R.momentum_rollup(Catalog(spark, folder).ticks(), width)
 
 
+def stored_rollup(spark: SparkSession, folder: str, kind: str, symbol: str | None = None) -> DataFrame:
+    """The exact rollup of ``kind``, computed once and checkpointed to the
+    shared ``spark.checkpoint.dir``.
+
+    The analytics views read their rollup several times (own rows, the
+    per-day table, the halo rows); reading a stored rollup keeps the tick
+    table to a single scan and a single aggregation.  With ``symbol`` only
+    that symbol's ticks are rolled up -- every view partitions by symbol, so
+    its rows are the same as in the unfiltered view.
+    """
+    fn, width, _ = R.ROLLUPS[kind]
+    ticks = Catalog(spark, folder).ticks()
+    if symbol is not None:
+        ticks = ticks.where(F.col("symbol") == F.lit(symbol))
+    return fn(ticks, width, exact=True).checkpoint(eager=True)
+
+
 def trade_view(spark: SparkSession, folder: str) -> DataFrame:
-    return A.trade_analytics(R.trade_rollup(Catalog(spark, folder).ticks(), exact=True))
+    return A.trade_analytics(stored_rollup(spark, folder, "trade"))
 
 
 def price_view(spark: SparkSession, folder: str) -> DataFrame:
-    return A.price_analytics(R.price_rollup(Catalog(spark, folder).ticks(), exact=True))
+    return A.price_analytics(stored_rollup(spark, folder, "price"))
 
 
 def risk_view(spark: SparkSession, folder: str) -> DataFrame:
-    return A.risk_analytics(R.risk_rollup(Catalog(spark, folder).ticks(), exact=True))
+    return A.risk_analytics(stored_rollup(spark, folder, "risk"))
 
 
 def momentum_view(spark: SparkSession, folder: str) -> DataFrame:
-    return A.momentum_analytics(R.momentum_rollup(Catalog(spark, folder).ticks(), exact=True))
+    return A.momentum_analytics(stored_rollup(spark, folder, "momentum"))
 
 
 def price_history(spark: SparkSession, folder: str, symbol: str = "KVX") -> DataFrame:
-    """One symbol's price history, newest first."""
-    return D.price_history(price_view(spark, folder), symbol)
+    """One symbol's price history, newest first (only its ticks are read)."""
+    return D.price_history(A.price_analytics(stored_rollup(spark, folder, "price", symbol)), symbol)
 
 
 def trade_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,11 +102,7 @@ def latest_momentum_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def combined_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    ticks = Catalog(spark, folder).ticks()
-    return D.combined_alerts(
-        A.trade_analytics(R.trade_rollup(ticks, exact=True)),
-        A.risk_analytics(R.risk_rollup(ticks, exact=True)),
-        A.momentum_analytics(R.momentum_rollup(ticks, exact=True)))
+    return D.combined_alerts(trade_view(spark, folder), risk_view(spark, folder), momentum_view(spark, folder))
 
 
 def watchlist_snapshot(spark: SparkSession, folder: str, list_name: str = "default") -> DataFrame:
@@ -99,7 +112,8 @@ def watchlist_snapshot(spark: SparkSession, folder: str, list_name: str = "defau
 
 def setup_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and register the eight views; report each view's row count."""
-    views = register_views(Catalog(spark, folder).ticks())
+    stored = {kind: stored_rollup(spark, folder, kind) for kind in R.ROLLUPS}
+    views = register_views(stored)
     return view_row_counts({name: spark.table(name) for name in VIEW_NAMES if name in views})
 
 
@@ -107,8 +121,8 @@ def rollup_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four rollups under their view names, as DOUBLE columns."""
     ticks = Catalog(spark, folder).ticks()
     return {
-        "base_trade_metrics": to_double(R.trade_rollup(ticks, exact=True)),
-        "base_price_metrics": to_double(R.price_rollup(ticks, exact=True)),
-        "base_risk_metrics": to_double(R.risk_rollup(ticks, exact=True)),
-        "base_momentum_metrics": to_double(R.momentum_rollup(ticks, exact=True)),
+        "base_trade_metrics": R.trade_rollup(ticks),
+        "base_price_metrics": R.price_rollup(ticks),
+        "base_risk_metrics": R.risk_rollup(ticks),
+        "base_momentum_metrics": R.momentum_rollup(ticks),
     }
