@@ -81,6 +81,7 @@ def test_normalised_fields_of_made_up_messages(spark):
                     {"note": "link STATUS fine"}, {"note": "plain"}, 42]),
         "[]",
         "{broken",
+        '\n\t[{"ev": "T", "sym": "CD", "t": 1704205800000}]\n',
     ]
     rows = {(r["frame_id"], r["position"]): r for r in Fd.normalize_feed(_frames(spark, payloads)).collect()}
     bar = rows[(0, 0)]
@@ -104,6 +105,7 @@ def test_normalised_fields_of_made_up_messages(spark):
     assert (plain.kind, plain.event_type, plain.symbol) == ("unknown", "unknown", None)
     assert plain.timestamp == T0 + dt.timedelta(milliseconds=500)
     assert (scalar.kind, json.loads(scalar.raw_data)) == ("unknown", 42)
+    assert (rows[(8, 0)].kind, rows[(8, 0)].symbol) == ("trade", "CD")
     bad = {r["frame_id"]: r["reason"] for r in Fd.bad_frames(_frames(spark, payloads)).collect()}
     assert bad == {7: "invalid_json"}
 

@@ -82,6 +82,11 @@ def _sym_or_symbol(default: Column) -> Column:
     return F.when(_has("sym"), _str("sym")).when(_has("symbol"), _str("symbol")).otherwise(default)
 
 
+def _first_char(text: Column) -> Column:
+    """First character after leading white space (spaces, tabs, newlines)."""
+    return F.regexp_extract(text, r"^\s*(\S)", 1)
+
+
 def feed_messages(frames: DataFrame) -> DataFrame:
     """One row per message with its frame, arrival time, 0-based position, its
     JSON text ``message`` and the parsed ``msg`` (VARIANT).
@@ -93,7 +98,7 @@ def feed_messages(frames: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json(F.col("payload"))
     parsed = frames.select("frame_id", "connection_id", "received_at", v.alias("_v"),
-                           F.ltrim(F.col("payload")).substr(1, 1).alias("_first"))
+                           _first_char(F.col("payload")).alias("_first"))
     items = (F.when(F.col("_first") == "[", F.try_variant_get(F.col("_v"), "$", "array<variant>"))
              .when(F.col("_first") == "{", F.array(F.col("_v"))))
     exploded = parsed.select("frame_id", "connection_id", "received_at",
@@ -111,13 +116,14 @@ def read_feed_messages(frames: DataFrame) -> DataFrame:
 def bad_frames(frames: DataFrame) -> DataFrame:
     """Frames that are not valid JSON or are a bare scalar, to report them."""
     v = F.try_parse_json(F.col("payload"))
-    first = F.ltrim(F.col("payload")).substr(1, 1)
+    first = _first_char(F.col("payload"))
     return frames.where(v.isNull() | ~first.isin("[", "{")).select(
         "frame_id", "connection_id", "received_at", "payload",
         F.when(v.isNull(), "invalid_json").otherwise("not_array_or_object").alias("reason"))
 
 
 def _is_object() -> Column:
+    # ``message`` is re-serialised JSON, so an object always starts with "{".
     return F.col("message").startswith("{")
 
 
