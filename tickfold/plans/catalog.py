@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfold.session import use_utc
+from tickfold.session import shared_dir, use_utc
 from tickfold.sources import tables
 
 TICKS = "stock_prices"
@@ -24,6 +24,9 @@ class Catalog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = use_utc(spark)
         self.folder = folder.rstrip("/")
+        # Jobs checkpoint stored rollups and stage tables below the shared
+        # folder; make sure the session names one before any plan needs it.
+        self.work = shared_dir(spark)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -9,6 +9,9 @@ fresh folder below the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +36,33 @@ def _run(queries) -> None:
         q.awaitTermination()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Run a fresh streaming job with one state partition per core.
+
+    A stateful streaming query keeps ``spark.sql.shuffle.partitions`` state
+    stores for its whole life (the count is fixed in its checkpoint, and
+    adaptive execution does not coalesce them).  A job that starts from a new
+    checkpoint therefore sizes them to the cluster's parallelism, then
+    restores the session setting.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _replayed_rollup(spark: SparkSession, folder: str, kind: str, slices: int = SLICES) -> DataFrame:
     cat = Catalog(spark, folder)
     work = job_dir(spark, f"{kind}-rollup-stream")
     table = f"{work}/table"
-    replay(cat.ticks(), ["ingested_at"], f"{work}/replay", slices,
-           lambda feed: _run(J.start_rollup_stream(tick_file_stream(spark, feed), kind, table,
-                                                   f"{work}/checkpoint", ONCE)))
+    with state_partitions(spark):
+        replay(cat.ticks(), ["ingested_at"], f"{work}/replay", slices,
+               lambda feed: _run(J.start_rollup_stream(tick_file_stream(spark, feed), kind, table,
+                                                       f"{work}/checkpoint", ONCE)))
     return to_double(spark.read.parquet(table).drop("date"))
 
 
@@ -63,9 +86,10 @@ def latest_prices_stream(spark: SparkSession, folder: str, slices: int = SLICES)
     cat = Catalog(spark, folder)
     work = job_dir(spark, "latest-prices-stream")
     table = f"{work}/table"
-    replay(cat.ticks(), ["ingested_at"], f"{work}/replay", slices,
-           lambda feed: _run(J.start_latest_prices_stream(tick_file_stream(spark, feed), table,
-                                                          f"{work}/checkpoint", ONCE)))
+    with state_partitions(spark):
+        replay(cat.ticks(), ["ingested_at"], f"{work}/replay", slices,
+               lambda feed: _run(J.start_latest_prices_stream(tick_file_stream(spark, feed), table,
+                                                              f"{work}/checkpoint", ONCE)))
     return spark.read.parquet(table).select("symbol", "timestamp", "price")
 
 
@@ -73,9 +97,10 @@ def dedup_tick_stream(spark: SparkSession, folder: str, slices: int = SLICES) ->
     cat = Catalog(spark, folder)
     work = job_dir(spark, "dedup-stream")
     table = f"{work}/table"
-    replay(cat.ticks(), ["ingested_at"], f"{work}/replay", slices,
-           lambda feed: _run(J.start_dedup_stream(tick_file_stream(spark, feed), table,
-                                                  f"{work}/checkpoint", ONCE)))
+    with state_partitions(spark):
+        replay(cat.ticks(), ["ingested_at"], f"{work}/replay", slices,
+               lambda feed: _run(J.start_dedup_stream(tick_file_stream(spark, feed), table,
+                                                      f"{work}/checkpoint", ONCE)))
     return spark.read.parquet(table)
 
 
@@ -86,9 +111,10 @@ def ingest_tick_stream(spark: SparkSession, folder: str, slices: int = SLICES) -
     # The capture has no read time; send time, then partition and offset, is
     # the order the records were produced (re-read copies sit beside their
     # originals).
-    replay(cat.topic(), ["timestamp", "partition", "offset"], f"{work}/replay", slices,
-           lambda feed: _run(J.start_ingest_stream(topic_file_stream(spark, feed), table, quarantine,
-                                                   f"{work}/checkpoint", ONCE)))
+    with state_partitions(spark):
+        replay(cat.topic(), ["timestamp", "partition", "offset"], f"{work}/replay", slices,
+               lambda feed: _run(J.start_ingest_stream(topic_file_stream(spark, feed), table, quarantine,
+                                                       f"{work}/checkpoint", ONCE)))
     return spark.read.parquet(table).select(*J.STORED_COLUMNS)
 
 
@@ -96,9 +122,10 @@ def ingest_stats_stream(spark: SparkSession, folder: str, slices: int = SLICES)
     cat = Catalog(spark, folder)
     work = job_dir(spark, "ingest-stats-stream")
     totals = f"{work}/totals"
-    replay(cat.topic(), ["timestamp", "partition", "offset"], f"{work}/replay", slices,
-           lambda feed: _run(J.start_ingest_stats_stream(topic_file_stream(spark, feed), totals,
-                                                         f"{work}/checkpoint", ONCE)))
+    with state_partitions(spark):
+        replay(cat.topic(), ["timestamp", "partition", "offset"], f"{work}/replay", slices,
+               lambda feed: _run(J.start_ingest_stats_stream(topic_file_stream(spark, feed), totals,
+                                                             f"{work}/checkpoint", ONCE)))
     return J.ingest_totals(spark.read.parquet(totals))
 
 
@@ -106,9 +133,10 @@ def publish_feed_stream(spark: SparkSession, folder: str, slices: int = SLICES)
     cat = Catalog(spark, folder)
     work = job_dir(spark, "publish-stream")
     out = f"{work}/topic"
-    replay(cat.frames(), ["received_at", "frame_id"], f"{work}/replay", slices,
-           lambda feed: _run(J.start_publish_to_files(frame_file_stream(spark, feed), out,
-                                                      f"{work}/checkpoint", ONCE)))
+    with state_partitions(spark):
+        replay(cat.frames(), ["received_at", "frame_id"], f"{work}/replay", slices,
+               lambda feed: _run(J.start_publish_to_files(frame_file_stream(spark, feed), out,
+                                                          f"{work}/checkpoint", ONCE)))
     return spark.read.parquet(out).select("frame_id", "position", "key", "value")
 
 
@@ -116,9 +144,10 @@ def feed_liveness_stream(spark: SparkSession, folder: str, slices: int = SLICES)
     cat = Catalog(spark, folder)
     work = job_dir(spark, "liveness-stream")
     contributions = f"{work}/periods"
-    replay(cat.frames(), ["received_at", "frame_id"], f"{work}/replay", slices,
-           lambda feed: _run(J.start_feed_liveness_stream(frame_file_stream(spark, feed), contributions,
-                                                          f"{work}/checkpoint", trigger=ONCE)))
+    with state_partitions(spark):
+        replay(cat.frames(), ["received_at", "frame_id"], f"{work}/replay", slices,
+               lambda feed: _run(J.start_feed_liveness_stream(frame_file_stream(spark, feed), contributions,
+                                                              f"{work}/checkpoint", trigger=ONCE)))
     return J.liveness_report(spark.read.parquet(contributions))
 
 
@@ -140,7 +169,8 @@ def live_dashboard_refresh(spark: SparkSession, folder: str, slices: int = SLICE
             _run(J.start_rollup_stream(ticks_stream, kind, f"{work}/rollups/{kind}",
                                        f"{work}/checkpoint/{kind}", ONCE))
 
-    replay(cat.topic(), ["timestamp", "partition", "offset"], f"{work}/replay", slices, run_chain)
+    with state_partitions(spark):
+        replay(cat.topic(), ["timestamp", "partition", "offset"], f"{work}/replay", slices, run_chain)
     ticks = spark.read.parquet(ticks_table).select(*TICK_COLUMNS)
     views = {}
     for kind, view in (("trade", A.trade_analytics), ("price", A.price_analytics),

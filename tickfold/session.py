@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,20 +26,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and lineage cuts go below it, so a
-    lost executor never takes state with it.  The folder must be set by the
-    deployment; the library never falls back to a machine-local path.
+    lost executor never takes state with it.  On a cluster the folder must
+    be set by the deployment and the library never falls back to a
+    machine-local path; only a local-mode session without one (a single
+    machine, as in tests) gets a fresh temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        try:
-            path = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            path = None
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs "
-            "that keep state or stage tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running jobs "
+                "that keep state or stage tables")
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
