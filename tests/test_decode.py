@@ -41,6 +41,7 @@ CASES = [
     (b'{"timestamp":"2024-01-02T14:30:00+00:00"}', dict(timestamp=dt.datetime(2024, 1, 2, 14, 30))),
     (b'{"timestamp":"2024-01-02T14:30:00.250000"}', dict(timestamp=dt.datetime(2024, 1, 2, 14, 30, 0, 250000))),
     (b'{"timestamp":"2024-01-02"}', dict(timestamp=dt.datetime(2024, 1, 2))),
+    (b'{"timestamp":"2024-01-02T09:30-05:00"}', dict(timestamp=dt.datetime(2024, 1, 2, 14, 30))),
     (b'{"timestamp":"junk"}', dict(timestamp=ARRIVAL)),
     (b'{"timestamp":""}', dict(timestamp=ARRIVAL)),
     (b'{"timestamp":"2025"}', dict(timestamp=ARRIVAL)),
