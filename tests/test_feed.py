@@ -158,3 +158,5 @@ def test_feed_reports_match_plain_counts(spark, sf001, frames_rows):
     assert all(a["received"] <= b["received"] and a["published"] <= b["published"] for a, b in zip(stats, stats[1:]))
     assert stats[-1]["published"] == jobs.throttle_feed(spark, sf001).count()
     assert all(r["published"] <= r["received"] for r in stats)
+    norm = jobs.normalize_feed(spark, sf001)
+    assert stats[-1]["active_symbols"] == norm.select(Fd.throttle_key(norm)).distinct().count()
