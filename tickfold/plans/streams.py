@@ -63,7 +63,7 @@ def _replayed_rollup(spark: SparkSession, folder: str, kind: str, slices: int =
         replay(cat.ticks(), ["ingested_at"], f"{work}/replay", slices,
                lambda feed: _run(J.start_rollup_stream(tick_file_stream(spark, feed), kind, table,
                                                        f"{work}/checkpoint", ONCE)))
-    return to_double(spark.read.parquet(table).drop("date"))
+    return to_double(J.read_stored_rollup(spark, table))
 
 
 def stream_trade_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +176,7 @@ def live_dashboard_refresh(spark: SparkSession, folder: str, slices: int = SLICE
     for kind, view in (("trade", A.trade_analytics), ("price", A.price_analytics),
                        ("risk", A.risk_analytics), ("momentum", A.momentum_analytics)):
         fn, width, _ = R.ROLLUPS[kind]
-        stored = spark.read.parquet(f"{work}/rollups/{kind}").drop("date")
+        stored = J.read_stored_rollup(spark, f"{work}/rollups/{kind}")
         frontier = stored.agg(F.max("timestamp")).first()[0]
         served = M.realtime_rollup(stored, ticks, frontier, fn, width, exact=True) if frontier else stored
         views[f"{kind}_analytics"] = view(served)
