@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfold.functions.partitions import spread
 from tickfold.session import shared_dir, use_utc
 from tickfold.sources import tables
 
@@ -35,10 +36,14 @@ class Catalog:
         return tables.read_ticks(self.spark, self.path(TICKS))
 
     def topic(self) -> DataFrame:
-        return tables.read_topic_capture(self.spark, self.path(TOPIC))
+        """The topic capture, spread over the cores when it is small (every
+        record is parsed as JSON)."""
+        return spread(tables.read_topic_capture(self.spark, self.path(TOPIC)))
 
     def frames(self) -> DataFrame:
-        return tables.read_frames(self.spark, self.path(FRAMES))
+        """The captured frames, spread over the cores when they are small
+        (every frame is parsed as JSON)."""
+        return spread(tables.read_frames(self.spark, self.path(FRAMES)))
 
     def watchlist(self) -> DataFrame:
         return tables.read_watchlist(self.spark, self.path(WATCHLIST))
