@@ -14,10 +14,6 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
-
-
 def _body(name: str) -> tuple[list[str], str]:
     text = (HERE / f"{name}.sql").read_text()
     uses: list[str] = []
