@@ -59,3 +59,27 @@ def test_rollup_plans_read_only_the_columns_they_use(spark, sf001):
     plan = _formatted_plan(dashboard.trade_rollup(spark, sf001))
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
     assert "open_price" not in read and "event_type" not in read and "trade_count" in read
+
+
+def test_appended_ticks_round_trip_and_prune_by_date(spark, sf001):
+    from tickfold.plans.catalog import Catalog
+    from tickfold.session import job_dir
+    from tickfold.sources.tables import append_ticks, read_ticks
+
+    source = Catalog(spark, sf001).ticks()
+    path = job_dir(spark, "tick-table")
+    append_ticks(source, path)
+    back = read_ticks(spark, path)
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+    scan = scan_ticks(spark, path, "2031-03-05 14:30:00", "2031-03-05 21:00:00", ["KVX", "QZA"])
+    assert "PartitionFilters: [isnotnull(date" in _formatted_plan(scan)
+    assert scan.count() == ticks.scan_ticks(spark, sf001).count()
+
+
+def test_feed_reads_as_table_and_as_stream(spark, sf001):
+    from tickfold.sources.feed import read_feed
+
+    batch = read_feed(spark, f"{sf001}/feed_frames.parquet")
+    stream = read_feed(spark, f"{sf001}/feed_frames.parquet", streaming=True)
+    assert stream.isStreaming and not batch.isStreaming
+    assert batch.count() > 0 and stream.columns == batch.columns

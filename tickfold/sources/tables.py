@@ -50,6 +50,13 @@ def scan_ticks(spark: SparkSession, path: str, start: datetime | str, end: datet
     return df.where(cond).select(*TICK_COLUMNS)
 
 
+def append_ticks(ticks: DataFrame, path: str) -> None:
+    """Append tick rows to the tick table at ``path``, partitioned by the UTC
+    date of ``timestamp`` so time-range scans prune whole days."""
+    (ticks.withColumn(DATE_PARTITION, F.to_date("timestamp"))
+     .write.mode("append").partitionBy(DATE_PARTITION).parquet(path))
+
+
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, WATCHLIST_SCHEMA)
 
