@@ -62,7 +62,7 @@ def _replayed_rollup(spark: SparkSession, folder: str, kind: str, slices: int =
     with state_partitions(spark):
         replay(cat.ticks(), ["ingested_at"], f"{work}/replay", slices,
                lambda feed: _run(J.start_rollup_stream(tick_file_stream(spark, feed), kind, table,
-                                                       f"{work}/checkpoint", ONCE)))
+                                                       f"{work}/checkpoint", ONCE, slot="day")))
     return to_double(J.read_stored_rollup(spark, table))
 
 
@@ -167,7 +167,7 @@ def live_dashboard_refresh(spark: SparkSession, folder: str, slices: int = SLICE
         for kind in R.ROLLUPS:
             ticks_stream = spark.readStream.schema(J.INGESTED_SCHEMA).parquet(ticks_table).select(*TICK_COLUMNS)
             _run(J.start_rollup_stream(ticks_stream, kind, f"{work}/rollups/{kind}",
-                                       f"{work}/checkpoint/{kind}", ONCE))
+                                       f"{work}/checkpoint/{kind}", ONCE, slot="day"))
 
     with state_partitions(spark):
         replay(cat.topic(), ["timestamp", "partition", "offset"], f"{work}/replay", slices, run_chain)
