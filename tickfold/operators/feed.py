@@ -171,14 +171,16 @@ def _wide_values(kind: str) -> dict[str, Column]:
     raise ValueError(kind)
 
 
-def normalize_messages(messages: DataFrame, kinds: list[str] | None = None) -> DataFrame:
+def normalize_messages(messages: DataFrame, kinds: list[str] | None = None, keep_status: bool = False) -> DataFrame:
     """Normalise feed messages (from ``feed_messages``) into the wide schema
-    with a ``kind`` column; status messages are dropped.  ``kinds`` keeps only
+    with a ``kind`` column; status messages are dropped (or kept with a NULL
+    ``kind`` and NULL values when ``keep_status``).  ``kinds`` keeps only
     those kinds.  One projection, one pass."""
     kinds = kinds or KINDS
     per_kind = {k: _wide_values(k) for k in kinds}
     typed = messages.select("frame_id", "position", "received_at", "message", _kind().alias("kind"), "msg")
-    typed = typed.where(F.col("kind").isin(kinds))
+    wanted = F.col("kind").isin(kinds)
+    typed = typed.where(wanted | F.col("kind").isNull() if keep_status else wanted)
     cols = []
     for name, dtype in WIDE_COLUMNS:
         expr = None
