@@ -160,3 +160,19 @@ def test_feed_reports_match_plain_counts(spark, sf001, frames_rows):
     assert all(r["published"] <= r["received"] for r in stats)
     norm = jobs.normalize_feed(spark, sf001)
     assert stats[-1]["active_symbols"] == norm.select(Fd.throttle_key(norm)).distinct().count()
+
+
+def test_throttle_is_exact_when_arrow_batches_split_chunks(spark, sf001):
+    # Tiny Arrow batches force every pass to stitch chunks across batches.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        norm = jobs.normalize_feed(spark, sf001)
+        keyed = norm.select("frame_id", "position", "received_at", Fd.throttle_key(norm).alias("k"))
+        got = {(r["frame_id"], r["position"]) for r in throttle(keyed, "k", "received_at", 1.0, 2).collect()}
+        want = brute.throttle((r["k"], _micros(r["received_at"]), r["frame_id"], r["position"])
+                              for r in keyed.collect())
+        assert got == want
+    finally:
+        spark.conf.set(key, before)
