@@ -108,6 +108,17 @@ def feed_messages(frames: DataFrame) -> DataFrame:
                            F.to_json(F.col("msg")).alias("message"), "msg")
 
 
+def message_count(frames: DataFrame) -> Column:
+    """Number of messages in each frame's payload (0 for an empty array, a
+    bare scalar or invalid JSON), without exploding the frame."""
+    v = F.try_parse_json(F.col("payload"))
+    first = _first_char(F.col("payload"))
+    return (F.when(v.isNull(), F.lit(0))
+            .when(first == "[", F.size(F.try_variant_get(v, "$", "array<variant>")))
+            .when(first == "{", F.lit(1))
+            .otherwise(F.lit(0))).cast("bigint")
+
+
 def read_feed_messages(frames: DataFrame) -> DataFrame:
     """Feed messages without the parsed column."""
     return feed_messages(frames).drop("msg")

@@ -143,12 +143,12 @@ def publish_feed_stream(spark: SparkSession, folder: str, slices: int = SLICES)
 def feed_liveness_stream(spark: SparkSession, folder: str, slices: int = SLICES) -> DataFrame:
     cat = Catalog(spark, folder)
     work = job_dir(spark, "liveness-stream")
-    contributions = f"{work}/periods"
+    periods = f"{work}/periods"
     with state_partitions(spark):
         replay(cat.frames(), ["received_at", "frame_id"], f"{work}/replay", slices,
-               lambda feed: _run(J.start_feed_liveness_stream(frame_file_stream(spark, feed), contributions,
+               lambda feed: _run(J.start_feed_liveness_stream(frame_file_stream(spark, feed), periods,
                                                               f"{work}/checkpoint", trigger=ONCE)))
-    return J.liveness_report(spark.read.parquet(contributions))
+    return J.liveness_report(spark.read.parquet(periods).drop("slot"))
 
 
 def live_dashboard_refresh(spark: SparkSession, folder: str, slices: int = SLICES) -> DataFrame:
