@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tickfold.operators.duckdb_sql import statement
-from tickfold.plans import dashboard, ticks
+from tickfold.plans import dashboard, feed, ticks
 
 CASES = {
     "base_trade_metrics": dashboard.trade_rollup,
@@ -41,6 +41,7 @@ CASES = {
     "realtime_price_rollup": ticks.realtime_price_rollup,
     "refresh_rollup_range": ticks.refresh_rollup_range,
     "dedup_ticks": ticks.dedup_ticks,
+    "feed_liveness": feed.feed_liveness,
 }
 
 
