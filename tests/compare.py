@@ -68,6 +68,6 @@ def assert_matches_sql(df, folder: str, sql: str, ordered: bool = False) -> None
     expected = duckdb_frame(folder, sql)
     assert list(expected.columns) == df.columns, f"columns {df.columns} != {list(expected.columns)}"
     actual = [tuple(r) for r in df.collect()]
-    exp_rows = [tuple(None if (isinstance(x, float) and math.isnan(x)) or x is pd.NaT else x for x in r)
+    exp_rows = [tuple(None if (isinstance(x, float) and math.isnan(x)) or x is pd.NaT or x is pd.NA else x for x in r)
                 for r in expected.itertuples(index=False, name=None)]
     assert_same_rows(actual, exp_rows, df.columns, ordered=ordered)
