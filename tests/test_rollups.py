@@ -127,3 +127,21 @@ def test_dedup_is_idempotent_and_keeps_one_row_per_message(spark, data_root):
     once = M.dedup_ticks(ticks)
     assert once.count() == ticks.select("symbol", "seq").distinct().count()
     assert _rows(M.dedup_ticks(once)) == _rows(once)
+
+
+def test_stored_refresh_appends_versions_and_drops_vanished_buckets(spark, sf001):
+    from tickfold.plans.ticks import refresh_stored_rollup, write_rollup_table
+    from tickfold.session import job_dir
+    from tickfold.streaming.tables import latest
+
+    ticks = Catalog(spark, sf001).ticks()
+    table = f"{job_dir(spark, 'refresh-test')}/table"
+    write_rollup_table(R.price_rollup(ticks, exact=True), table)
+    # Refresh a range from a tick set missing one symbol: its buckets there must vanish.
+    without = ticks.where(F.col("symbol").isNull() | (F.col("symbol") != "KVX"))
+    refresh_stored_rollup(spark, table, without, "2031-03-06 14:00:00", "2031-03-06 16:00:00")
+    want = M.refresh_rollup_range(R.price_rollup(ticks, exact=True), without,
+                                  "2031-03-06 14:00:00", "2031-03-06 16:00:00", exact=True)
+    assert _rows(latest(spark, table, ["timestamp", "symbol"])) == _rows(want)
+    refresh_stored_rollup(spark, table, without, "2031-03-06 14:00:00", "2031-03-06 16:00:00")
+    assert _rows(latest(spark, table, ["timestamp", "symbol"])) == _rows(want)

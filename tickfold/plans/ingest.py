@@ -11,6 +11,7 @@ from tickfold.operators import monitoring as Mon
 from tickfold.plans.catalog import Catalog
 from tickfold.schemas import DECODED_COLUMNS
 from tickfold.session import job_dir
+from tickfold.streaming.tables import table_exists
 
 STORED_COLUMNS = [*DECODED_COLUMNS, "partition", "seq"]
 
@@ -45,24 +46,36 @@ def reject_reasons_summary(spark: SparkSession, folder: str) -> DataFrame:
     return Mon.reject_reasons_summary(Catalog(spark, folder).topic())
 
 
+def _append_new(rows: DataFrame, path: str, keys: list[str], partition: str | None = None) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet
+    (only the key columns of the stored table are read)."""
+    spark = rows.sparkSession
+    if table_exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(*keys).distinct(), keys, "left_anti")
+    writer = rows.write.mode("append")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+
+
 def backfill(records: DataFrame, table: str, quarantine: str) -> None:
     """Load a topic capture into the tick table (partitioned by UTC date) and
     its rejects into the quarantine table.
 
     Re-read copies are removed first.  The record's timestamp (its arrival)
-    is stored as ``ingested_at``.  Both outputs are written with
-    ``overwrite``, so a rerun on the same capture replaces rather than
-    appends.  The decode is a projection, so it is simply evaluated once per
-    output instead of being cached.
+    is stored as ``ingested_at``.  Records already stored (same partition
+    and offset) are skipped, so a rerun on the same capture adds nothing and
+    nothing stored is ever rewritten.  The decode is a projection, so it is
+    simply evaluated once per output instead of being cached.
     """
     decoded = Dec.decode_records(Dec.distinct_records(records))
-    (decoded.where(F.col("reason").isNull())
-     .select(*STORED_COLUMNS, F.col("received_at").alias("ingested_at"))
-     .withColumn("date", F.to_date("timestamp"))
-     .write.mode("overwrite").partitionBy("date").parquet(table))
-    (decoded.where(F.col("reason").isNotNull())
-     .select("topic", "partition", "offset", "value", "reason", "received_at")
-     .write.mode("overwrite").parquet(quarantine))
+    _append_new(decoded.where(F.col("reason").isNull())
+                .select(*STORED_COLUMNS, F.col("received_at").alias("ingested_at"))
+                .withColumn("date", F.to_date("timestamp")),
+                table, ["partition", "seq"], "date")
+    _append_new(decoded.where(F.col("reason").isNotNull())
+                .select("topic", "partition", "offset", "value", "reason", "received_at"),
+                quarantine, ["topic", "partition", "offset"])
 
 
 def backfill_tick_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

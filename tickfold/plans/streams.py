@@ -25,6 +25,7 @@ from tickfold.schemas import TICK_COLUMNS
 from tickfold.session import job_dir
 from tickfold.streaming import jobs as J
 from tickfold.streaming.replay import replay
+from tickfold.streaming.tables import latest
 from tickfold.streaming.sources import frame_file_stream, tick_file_stream, topic_file_stream
 
 ONCE = {"availableNow": True}
@@ -90,7 +91,7 @@ def latest_prices_stream(spark: SparkSession, folder: str, slices: int = SLICES)
         replay(cat.ticks(), ["ingested_at"], f"{work}/replay", slices,
                lambda feed: _run(J.start_latest_prices_stream(tick_file_stream(spark, feed), table,
                                                               f"{work}/checkpoint", ONCE)))
-    return spark.read.parquet(table).select("symbol", "timestamp", "price")
+    return latest(spark, table, ["symbol"]).select("symbol", "timestamp", "price")
 
 
 def dedup_tick_stream(spark: SparkSession, folder: str, slices: int = SLICES) -> DataFrame:
@@ -126,7 +127,7 @@ def ingest_stats_stream(spark: SparkSession, folder: str, slices: int = SLICES)
         replay(cat.topic(), ["timestamp", "partition", "offset"], f"{work}/replay", slices,
                lambda feed: _run(J.start_ingest_stats_stream(topic_file_stream(spark, feed), totals,
                                                              f"{work}/checkpoint", ONCE)))
-    return J.ingest_totals(spark.read.parquet(totals))
+    return J.ingest_totals(latest(spark, totals, []))
 
 
 def publish_feed_stream(spark: SparkSession, folder: str, slices: int = SLICES) -> DataFrame:
@@ -148,7 +149,7 @@ def feed_liveness_stream(spark: SparkSession, folder: str, slices: int = SLICES)
         replay(cat.frames(), ["received_at", "frame_id"], f"{work}/replay", slices,
                lambda feed: _run(J.start_feed_liveness_stream(frame_file_stream(spark, feed), periods,
                                                               f"{work}/checkpoint", trigger=ONCE)))
-    return J.liveness_report(spark.read.parquet(periods).drop("slot"))
+    return J.liveness_report(latest(spark, periods, ["period_start"]))
 
 
 def live_dashboard_refresh(spark: SparkSession, folder: str, slices: int = SLICES) -> DataFrame:

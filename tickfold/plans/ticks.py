@@ -15,6 +15,7 @@ from tickfold.plans.catalog import Catalog
 from tickfold.plans.dashboard import rollup_tables
 from tickfold.session import job_dir
 from tickfold.sources import tables
+from tickfold.streaming.tables import append_version, latest
 
 
 def scan_ticks(spark: SparkSession, folder: str, start: str = "2031-03-05 14:30:00",
@@ -74,44 +75,55 @@ def rollup_health(spark: SparkSession, folder: str, as_of: str = "2031-03-17 00:
     return Mon.rollup_health(rollup_tables(spark, folder), as_of)
 
 
+ROLLUP_KEYS = ["timestamp", "symbol"]
+
+
+def _date_slot():
+    return F.to_date("timestamp")
+
+
 def write_rollup_table(rollup: DataFrame, path: str) -> None:
-    """Store a rollup (exact decimals) partitioned by the UTC date of its
-    bucket, replacing only the dates present in ``rollup``."""
-    (rollup.withColumn("date", F.to_date("timestamp"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+    """Store a rollup (exact decimals) as the first version of a versioned
+    table partitioned by the UTC date of its buckets."""
+    append_version(rollup, path, 0, _date_slot)
 
 
 def refresh_stored_rollup(spark: SparkSession, table: str, ticks: DataFrame, start: str, end: str,
-                          staging: str, width: int = R.PRICE_WIDTH) -> None:
-    """Recompute the buckets of [start, end) in a stored price rollup table.
-
-    Only the date partitions the range touches are read, rewritten from a
-    staged copy (the job never overwrites the data it is reading), and
-    swapped in with dynamic partition overwrite; every other partition is
-    left as it was.  Running it twice leaves the same table.
-    """
-    lo, hi = F.to_date(F.lit(start).cast("timestamp")), F.to_date(F.lit(end).cast("timestamp"))
-    stored = spark.read.parquet(table)
-    touched = stored.where((F.col("date") >= lo) & (F.col("date") <= hi)).drop("date")
-    refreshed = M.refresh_rollup_range(touched, ticks, start, end, R.price_rollup, width, exact=True)
-    write_rollup_table(refreshed, staging)
-    write_rollup_table(spark.read.parquet(staging).drop("date"), table)
+                          width: int = R.PRICE_WIDTH) -> None:
+    """Recompute the buckets wholly inside [start, end) of a stored price
+    rollup from all ticks and append them as a new version; buckets of the
+    range that no longer hold ticks get tombstones.  Nothing stored is
+    rewritten or removed, buckets outside the range keep their rows, and a
+    rerun with the same ticks leaves the same newest rows."""
+    inside = M.bucket_inside(start, end, width)
+    current = latest(spark, table, ROLLUP_KEYS).where(inside)
+    fresh_ticks = ticks.where((F.col("timestamp") >= F.lit(start).cast("timestamp"))
+                              & (F.col("timestamp") < F.lit(end).cast("timestamp")))
+    fresh = R.price_rollup(fresh_ticks, width, exact=True).where(inside).checkpoint(eager=True)
+    # Both are fixed before anything is appended to the table they read.
+    gone = current.join(fresh.select(*ROLLUP_KEYS), _keys_match(current, fresh), "left_anti").checkpoint(eager=True)
+    version = spark.read.parquet(table).agg(F.max("version")).first()[0] + 1
+    append_version(fresh, table, version, _date_slot)
+    append_version(gone.select(*fresh.columns), table, version, _date_slot, deleted=F.lit(True))
+
+
+def _keys_match(left: DataFrame, right: DataFrame):
+    return left["timestamp"].eqNullSafe(right["timestamp"]) & left["symbol"].eqNullSafe(right["symbol"])
 
 
 def refresh_rollup_range(spark: SparkSession, folder: str, stored_before: str = "2031-03-10 00:00:00",
                          start: str = "2031-03-06 14:00:00", end: str = "2031-03-06 16:00:00") -> DataFrame:
     """Build a stored price rollup from the ticks ingested before
     ``stored_before`` (so late ticks are missing from it), refresh the range
-    [start, end) from all ticks, and return the stored table."""
+    [start, end) from all ticks, and return the stored table as of its
+    newest versions."""
     cat = Catalog(spark, folder)
     ticks = cat.ticks()
-    work = job_dir(spark, "price-rollup")
-    table = f"{work}/table"
+    table = f"{job_dir(spark, 'price-rollup')}/table"
     write_rollup_table(R.price_rollup(ticks.where(F.col("ingested_at") < F.lit(stored_before).cast("timestamp")),
                                       exact=True), table)
-    refresh_stored_rollup(spark, table, ticks, start, end, f"{work}/staging-1")
-    return to_double(spark.read.parquet(table).drop("date"))
+    refresh_stored_rollup(spark, table, ticks, start, end)
+    return to_double(latest(spark, table, ROLLUP_KEYS))
 
 
 def realtime_price_rollup(spark: SparkSession, folder: str, frontier: str = "2031-03-12 00:00:00") -> DataFrame:
