@@ -32,6 +32,7 @@ CASES = [
     (b'{"price":" 12.5 "}', dict(price=Decimal("12.5"))),
     (b'{"price":1.2345675}', dict(price=Decimal("1.234568"))),
     (b'{"volume":12.7}', dict(volume=12)),
+    (b'{"volume":true,"trade_count":true}', dict(volume=0, trade_count=0)),
     (b'{"volume":"12"}', dict(volume=12)),
     (b'{"volume":"12.7"}', dict(volume=0)),
     (b'{"volume":-3.9}', dict(volume=-3)),
@@ -118,3 +119,19 @@ def test_backfill_is_idempotent(spark, sf001):
     assert first == second
     distinct = spark.read.parquet(f"{sf001}/topic_records.parquet").select("topic", "partition", "offset").distinct()
     assert len(first) + spark.read.parquet(f"{out}/quarantine").count() == distinct.count()
+
+
+@pytest.mark.parametrize("text,reason", [
+    ('{"price":1} xyz', "invalid_json"), ('{"price":1}{"price":2}', "invalid_json"), ('{"price":1},{"price":2}', "invalid_json"),
+    ('{"price":1}] junk', "invalid_json"), (' {"price":1}\n', None), ("null", "not_object"), ("", "invalid_json")])
+def test_text_after_the_json_value_is_invalid(spark, text, reason):
+    """Made-up payloads, deliberately malformed."""
+    records = spark.createDataFrame([(None, text.encode(), "t", 0, 1, ARRIVAL, 0)], TOPIC_SCHEMA)
+    assert decode_records(records).first()["reason"] == reason
+
+
+def test_extreme_epochs_fall_back_to_the_arrival_time(spark):
+    values = [b'{"timestamp":9223372036854775807}', b'{"timestamp":-9223372036854775808}', b'{"timestamp":1704205800000}']
+    records = spark.createDataFrame([(None, v, "t", 0, i, ARRIVAL, 0) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    found = [r["timestamp"] for r in decode_ticks(records, repair=True).orderBy("seq").collect()]
+    assert found == [ARRIVAL, ARRIVAL, dt.datetime(2024, 1, 2, 14, 30)]

@@ -16,7 +16,10 @@ from tickfold.operators import rollups as R
 from tickfold.operators.maintenance import dedup_ticks
 from tickfold.plans import feed, ingest, streams, ticks
 from tickfold.plans.catalog import Catalog
-from tickfold.streaming.jobs import not_future
+from tickfold.schemas import TICK_SCHEMA, TOPIC_SCHEMA
+from tickfold.streaming.jobs import not_future, start_dedup_stream, start_ingest_stream
+from tickfold.streaming.sources import tick_file_stream, topic_file_stream
+from tickfold.streaming.tables import append_version, latest, new_version
 
 HOUR_US = 3_600_000_000
 
@@ -90,3 +93,36 @@ def test_liveness_stream_equals_batch(spark, sf001):
     got = streams.feed_liveness_stream(spark, sf001).orderBy("period_start").collect()
     want = feed.feed_liveness(spark, sf001).orderBy("period_start").collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def _made_up_records(offsets):
+    arrival = pd.Timestamp("2024-01-02 15:00").to_pydatetime()
+    return [(b"AAA", b'{"symbol":"AAA","price":1}', "t", 0, o, arrival, 0) for o in offsets]
+
+
+def test_ingest_stores_records_whose_offsets_arrive_out_of_order(spark):
+    """High offsets first, then low ones after a restart, some of them again."""
+    work = f"{spark.conf.get('spark.checkpoint.dir')}/out-of-order"
+    for offsets in (range(50, 100), range(0, 60)):
+        spark.createDataFrame(_made_up_records(offsets), TOPIC_SCHEMA).write.mode("append").parquet(f"{work}/in")
+        for q in start_ingest_stream(topic_file_stream(spark, f"{work}/in"), f"{work}/ticks", f"{work}/bad", f"{work}/state", {"availableNow": True}, drop_rereads=True):
+            q.awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{work}/ticks").collect()) == list(range(100))
+
+
+def test_dedup_keeps_late_rows_that_are_no_copies(spark):
+    """The made-up second slice holds a row stored seven hours before the first slice's."""
+    work, at = f"{spark.conf.get('spark.checkpoint.dir')}/late-rows", lambda h: pd.Timestamp(f"2024-01-02 {h:02d}:00").to_pydatetime()
+    blank = dict.fromkeys(TICK_SCHEMA.fieldNames())
+    for rows in ([(1, 15), (2, 15)], [(3, 8), (2, 16), (4, 16)]):
+        ticks = [blank | {"symbol": "AAA", "seq": s, "timestamp": at(h), "ingested_at": at(h)} for s, h in rows]
+        spark.createDataFrame(ticks, TICK_SCHEMA).write.mode("append").parquet(f"{work}/in")
+        start_dedup_stream(tick_file_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/state", {"availableNow": True}).awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2, 3, 4]
+
+
+def test_a_new_checkpoint_over_an_old_table_serves_new_values(spark):
+    table = f"{spark.conf.get('spark.checkpoint.dir')}/versions"
+    for n in (5, 6):
+        append_version(spark.createDataFrame([("AAA", n)], "symbol string, n long"), table, new_version())
+    assert [tuple(r) for r in latest(spark, table, ["symbol"]).collect()] == [("AAA", 6)]

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickfold.functions.json import epoch_millis, parse_json
+
 KINDS = ["bar", "short_bar", "trade", "quote", "other", "unknown"]
 
 WIDE_COLUMNS = [
@@ -75,7 +77,7 @@ def _long(name: str) -> Column:
 
 
 def _millis(name: str) -> Column:
-    return F.timestamp_millis(_long(name))
+    return epoch_millis(_long(name))
 
 
 def _sym_or_symbol(default: Column) -> Column:
@@ -96,7 +98,7 @@ def feed_messages(frames: DataFrame) -> DataFrame:
     frames that are not JSON or are a bare scalar give nothing (see
     ``bad_frames``).
     """
-    v = F.try_parse_json(F.col("payload"))
+    v = parse_json(F.col("payload"))
     parsed = frames.select("frame_id", "connection_id", "received_at", v.alias("_v"),
                            _first_char(F.col("payload")).alias("_first"))
     items = (F.when(F.col("_first") == "[", F.try_variant_get(F.col("_v"), "$", "array<variant>"))
@@ -111,7 +113,7 @@ def feed_messages(frames: DataFrame) -> DataFrame:
 def message_count(frames: DataFrame) -> Column:
     """Number of messages in each frame's payload (0 for an empty array, a
     bare scalar or invalid JSON), without exploding the frame."""
-    v = F.try_parse_json(F.col("payload"))
+    v = parse_json(F.col("payload"))
     first = _first_char(F.col("payload"))
     return (F.when(v.isNull(), F.lit(0))
             .when(first == "[", F.size(F.try_variant_get(v, "$", "array<variant>")))
@@ -126,7 +128,7 @@ def read_feed_messages(frames: DataFrame) -> DataFrame:
 
 def bad_frames(frames: DataFrame) -> DataFrame:
     """Frames that are not valid JSON or are a bare scalar, to report them."""
-    v = F.try_parse_json(F.col("payload"))
+    v = parse_json(F.col("payload"))
     first = _first_char(F.col("payload"))
     return frames.where(v.isNull() | ~first.isin("[", "{")).select(
         "frame_id", "connection_id", "received_at", "payload",

@@ -115,7 +115,7 @@ def ingest_tick_stream(spark: SparkSession, folder: str, slices: int = SLICES) -
     with state_partitions(spark):
         replay(cat.topic(), ["timestamp", "partition", "offset"], f"{work}/replay", slices,
                lambda feed: _run(J.start_ingest_stream(topic_file_stream(spark, feed), table, quarantine,
-                                                       f"{work}/checkpoint", ONCE)))
+                                                       f"{work}/checkpoint", ONCE, drop_rereads=True)))
     return spark.read.parquet(table).select(*J.STORED_COLUMNS)
 
 
@@ -164,7 +164,7 @@ def live_dashboard_refresh(spark: SparkSession, folder: str, slices: int = SLICE
 
     def run_chain(feed: str) -> None:
         _run(J.start_ingest_stream(topic_file_stream(spark, feed), ticks_table, quarantine,
-                                   f"{work}/checkpoint/ingest", ONCE))
+                                   f"{work}/checkpoint/ingest", ONCE, drop_rereads=True))
         for kind in R.ROLLUPS:
             ticks_stream = spark.readStream.schema(J.INGESTED_SCHEMA).parquet(ticks_table).select(*TICK_COLUMNS)
             _run(J.start_rollup_stream(ticks_stream, kind, f"{work}/rollups/{kind}",

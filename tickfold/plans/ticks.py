@@ -15,7 +15,7 @@ from tickfold.plans.catalog import Catalog
 from tickfold.plans.dashboard import rollup_tables
 from tickfold.session import job_dir
 from tickfold.sources import tables
-from tickfold.streaming.tables import append_version, latest
+from tickfold.streaming.tables import append_version, latest, new_version
 
 
 def scan_ticks(spark: SparkSession, folder: str, start: str = "2031-03-05 14:30:00",
@@ -85,7 +85,7 @@ def _date_slot():
 def write_rollup_table(rollup: DataFrame, path: str) -> None:
     """Store a rollup (exact decimals) as the first version of a versioned
     table partitioned by the UTC date of its buckets."""
-    append_version(rollup, path, 0, _date_slot)
+    append_version(rollup, path, new_version(), _date_slot)
 
 
 def refresh_stored_rollup(spark: SparkSession, table: str, ticks: DataFrame, start: str, end: str,
@@ -95,6 +95,7 @@ def refresh_stored_rollup(spark: SparkSession, table: str, ticks: DataFrame, sta
     range that no longer hold ticks get tombstones.  Nothing stored is
     rewritten or removed, buckets outside the range keep their rows, and a
     rerun with the same ticks leaves the same newest rows."""
+    version = new_version()
     inside = M.bucket_inside(start, end, width)
     current = latest(spark, table, ROLLUP_KEYS).where(inside)
     fresh_ticks = ticks.where((F.col("timestamp") >= F.lit(start).cast("timestamp"))
@@ -102,7 +103,6 @@ def refresh_stored_rollup(spark: SparkSession, table: str, ticks: DataFrame, sta
     fresh = R.price_rollup(fresh_ticks, width, exact=True).where(inside).checkpoint(eager=True)
     # Both are fixed before anything is appended to the table they read.
     gone = current.join(fresh.select(*ROLLUP_KEYS), _keys_match(current, fresh), "left_anti").checkpoint(eager=True)
-    version = spark.read.parquet(table).agg(F.max("version")).first()[0] + 1
     append_version(fresh, table, version, _date_slot)
     append_version(gone.select(*fresh.columns), table, version, _date_slot, deleted=F.lit(True))
 

@@ -2,8 +2,7 @@
 
 Reruns must not write a record twice, and plain JDBC appends are not
 idempotent, so the writer first reads back only the key columns (partition,
-seq) of rows already stored and appends the anti-join.  Spark creates the
-table on the first append when it is absent.
+seq) of rows already stored and appends the anti-join.
 """
 
 from __future__ import annotations
@@ -14,17 +13,18 @@ KEYS = ["partition", "seq"]
 
 
 def append_ticks_jdbc(ticks: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                      batch_size: int = 10_000) -> None:
+                      batch_size: int = 10_000, create: bool = False) -> None:
     """Append ``ticks`` (decoded rows with ``partition`` and ``seq``) to
-    ``table`` at ``url``, skipping keys the table already holds."""
+    ``table`` at ``url``, skipping keys the table already holds.
+
+    ``create`` says that the table doesn't exist yet.  Otherwise a failed read
+    fails the job, so that an outage never leads to duplicates."""
     spark = ticks.sparkSession
     props = dict(properties or {})
-    try:
+    fresh = ticks
+    if not create:
         stored = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
                   .options(**props).load().select(*KEYS))
         fresh = ticks.join(stored, KEYS, "left_anti")
-    except Exception:
-        # The table does not exist yet: everything is new.
-        fresh = ticks
     (fresh.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
      .option("batchsize", batch_size).options(**props).save())
