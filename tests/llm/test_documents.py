@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -167,6 +168,29 @@ def test_near_duplicates_agree_with_all_pairs(spark):
     assert all(found[i] >= root[i] for i in bags)
 
 
+def test_a_large_group_of_ever_less_like_copies_keeps_all_links(spark):
+    # Made-up copies with 0 to 9 changed words: links end at some number of changes.
+    rows = []
+    for i in range(150):
+        pick, text = random.Random(i), words(110, 12)
+        for place in pick.sample(range(110), i % 10):
+            text[place] = f"new{i}x{place}"
+        rows.append((i, " ".join(text)))
+
+    bags = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    in_texts = Counter(x for bag in bags for x in bag)
+    weight = {x: 1 - math.log10(max(n / len(rows), 0.1)) for x, n in in_texts.items()}
+    total = lambda bag: sum(map(weight.get, bag))
+    smallest = list(range(len(rows)))
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        if smallest[a] != smallest[b] and total(bags[a] & bags[b]) >= 0.8 * total(bags[a] | bags[b]):
+            old, new = max(smallest[a], smallest[b]), min(smallest[a], smallest[b])
+            smallest = [new if c == old else c for c in smallest]
+    assert 10 < len(set(smallest)) < 140
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(smallest))
+
+
 def test_licences(spark):
     texts = [(1, "Intro\nReleased under the MIT Licence.\nmore"), (2, "This work is licensed under the GNU General Public License, version 3."), (3, "under the"), (4, None), (5, ""),
              (6, "a\n\nLicensed under the Apache License,\nVersion 2.0.\n\nb"), (7, "LICENSED UNDER CC BY-NC 4.0")]
