@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tests import brute
-from tickfold.operators.decode import decode_records, decode_ticks, rejected_messages
+from tickfold.operators.decode import decode_records, decode_ticks, rejected_messages, resolve_tick_price
 from tickfold.plans import ingest
 from tickfold.schemas import DECODED_COLUMNS, TOPIC_SCHEMA
 
@@ -135,3 +135,13 @@ def test_extreme_epochs_fall_back_to_the_arrival_time(spark):
     records = spark.createDataFrame([(None, v, "t", 0, i, ARRIVAL, 0) for i, v in enumerate(values)], TOPIC_SCHEMA)
     found = [r["timestamp"] for r in decode_ticks(records, repair=True).orderBy("seq").collect()]
     assert found == [ARRIVAL, ARRIVAL, dt.datetime(2024, 1, 2, 14, 30)]
+
+
+def test_one_price_for_each_record_even_if_read_twice(spark):
+    # Made-up payloads: the close price stands in for a missing or empty price only.
+    values = [b'{"price":2.5,"close_price":9}', b'{"price":null,"close_price":9}', b'{"price":"0","close_price":9}',
+              b'{"close_price":"1.2345678"}', b'{"price":0}', b"junk"]
+    records = _records(spark, values)
+    found = resolve_tick_price(records.unionAll(records)).collect()
+    assert sorted((r["offset"], r["price"]) for r in found) == [
+        (0, Decimal("2.5")), (1, Decimal(9)), (2, Decimal(0)), (3, Decimal("1.234568")), (4, Decimal(0))]

@@ -176,3 +176,35 @@ def test_throttle_is_exact_when_arrow_batches_split_chunks(spark, sf001):
         assert got == want
     finally:
         spark.conf.set(key, before)
+
+
+# Made-up messages, each with whether it is a status message.
+MIXED = [
+    ('{"ev":"status","message":"connected"}', True),
+    ('{"status":"ok"}', True),
+    ('{"note":"New STATUS soon"}', True),
+    ('{"ev":"NOI","note":"status"}', False),
+    ('{"event_type":"A","symbol":"K","note":"status"}', False),
+    ('{"ev":null,"sym":"K","s":1704205800000}', False),
+    ('{"ev":"LULD","symbol":"K","t":1704205801000,"s":5}', False),
+    ('{"note":"plain"}', False),
+]
+
+
+def test_status_messages_are_dropped_and_all_others_kept(spark):
+    kept = Fd.drop_status_messages(_frames(spark, [m for m, _ in MIXED])).collect()
+    assert {r["frame_id"]: json.loads(r["message"]) for r in kept} == {i: json.loads(m) for i, (m, is_status) in enumerate(MIXED) if not is_status}
+    assert len(kept) == 5
+
+
+def test_other_messages_keep_their_basic_facts(spark):
+    found = Fd.normalize_other(_frames(spark, [m for m, _ in MIXED], step_ms=1000))
+    rows = {r["frame_id"]: r for r in found.collect()}
+    start = dt.datetime(2024, 1, 2, 14, 30)
+    assert {i: (r["event_type"], r["symbol"], r["timestamp"]) for i, r in rows.items()} == {
+        3: ("NOI", "unknown", None),
+        5: (None, "K", start),
+        6: ("LULD", "K", start + dt.timedelta(seconds=1)),
+        7: ("unknown", None, start + dt.timedelta(seconds=7)),
+    }
+    assert all(json.loads(r["raw_data"]) == json.loads(MIXED[i][0]) for i, r in rows.items())
