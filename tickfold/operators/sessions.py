@@ -103,18 +103,21 @@ def session_running_totals(ticks: DataFrame, chunk_seconds: int = 60) -> DataFra
     (``chunk_seconds``), the running values are computed within each chunk
     in parallel, and each chunk is offset by the totals of the earlier chunks
     of its day, which come from a small per-chunk summary.  No task ever holds
-    more than one chunk of one symbol.
+    more than one chunk of one symbol.  Window and join share their keys, so the
+    ticks are shuffled once.
     """
     day = utc_day("timestamp")
     chunk = F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
     base = ticks.select("timestamp", "symbol", "seq", "ingested_at", "price", "volume", "trade_count",
+                        # NULL symbols form a group of their own; keys without NULLs can be joined as they are.
+                        F.coalesce("symbol", F.lit("")).alias("_sym"), F.col("symbol").isNull().alias("_nosym"),
                         day.alias("_day"), chunk.alias("_chunk"))
-    keys = ["symbol", "_day", "_chunk"]
+    keys = ["_sym", "_nosym", "_day", "_chunk"]
     within = (Window.partitionBy(*keys)
               .orderBy("timestamp", "seq", "ingested_at", "price", "volume", "trade_count")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = base.select(
-        "timestamp", "symbol", "seq", "ingested_at", "_day", "_chunk",
+        "timestamp", "symbol", "seq", "ingested_at", *keys,
         F.max("price").over(within).alias("_hi"),
         F.min("price").over(within).alias("_lo"),
         F.sum("volume").over(within).alias("_vol"),
@@ -123,16 +126,12 @@ def session_running_totals(ticks: DataFrame, chunk_seconds: int = 60) -> DataFra
     chunks = base.groupBy(*keys).agg(
         F.max("price").alias("_chi"), F.min("price").alias("_clo"),
         F.sum("volume").alias("_cvol"), F.sum("trade_count").alias("_ctrd"))
-    earlier = Window.partitionBy("symbol", "_day").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_sym", "_nosym", "_day").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.select(
-        F.col("symbol").alias("_sym"), F.col("_day").alias("_d"), F.col("_chunk").alias("_c"),
+        *keys,
         F.max("_chi").over(earlier).alias("_phi"), F.min("_clo").over(earlier).alias("_plo"),
         F.sum("_cvol").over(earlier).alias("_pvol"), F.sum("_ctrd").over(earlier).alias("_ptrd"))
-    joined = running.join(
-        offsets,
-        (running["symbol"].eqNullSafe(offsets["_sym"])) & (running["_day"] == offsets["_d"])
-        & (running["_chunk"] == offsets["_c"]),
-        "left")
+    joined = running.join(offsets, keys, "left")
     return joined.select(
         "timestamp", "symbol", "seq", "ingested_at",
         F.greatest("_phi", "_hi").alias("day_high"),
