@@ -1,21 +1 @@
-"""Column expressions shared by the operators.
-
-All of them are built from ``pyspark.sql.functions`` so they stay inside
-whole-stage code generation; none needs Python on the executors.
-"""
-
-from tickfold.functions.columns import (
-    bucket_start,
-    exact_ratio,
-    pct,
-    ratio6,
-    round6,
-    tick_order,
-    to_double,
-    utc_day,
-)
-
-__all__ = [
-    "bucket_start", "exact_ratio", "pct", "ratio6", "round6", "tick_order",
-    "to_double", "utc_day",
-]
+"""Column expressions and small helpers shared by the operators."""
