@@ -198,6 +198,27 @@ def test_licences(spark):
     assert found == {1: ["MIT"], 2: ["GPL-3.0"], 3: [], 4: [], 5: [], 6: ["Apache-2.0"], 7: ["CC-BY-NC-4.0"]}
 
 
+def test_licences_with_other_words_around_them(spark):
+    # Made-up texts around public notices.
+    gpl = """#!/usr/bin/env python
+# Copyright (C) 2030 A. Nobody
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+import sys"""
+    around = " ".join(words(300, 4))
+    texts = [(1, "This project is licensed under the MIT License - see the LICENSE.md file for details"), (2, gpl),
+             (3, f"{around} Licensed under CC BY-NC 4.0. {around} Licensed under the Apache License, Version 2.0. {around}"), (4, f"{around} under the license of {around}")]
+    found = {r["doc_id"]: {x["licence"] for x in r["licences"]} for r in licence_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {1: {"MIT"}, 2: {"GPL-3.0"}, 3: {"CC-BY-NC-4.0", "Apache-2.0"}, 4: set()}
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (shard_by_bytes(empty, 4), mix_sources(empty, (1, 2)), find_contamination(empty, items), near_duplicates(empty), without_near_duplicates(empty), licence_notices(empty)):

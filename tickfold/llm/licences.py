@@ -3,11 +3,14 @@
 Lines, paragraphs and whole texts are normalised and compared to each template by the Dice
 coefficient of their word bigrams.  Two sets can only be that alike if
 their sizes are close, which rules out most templates before any comparison.
+A notice with other words around it is found by stretches as long as a template,
+wherever the text shares enough bigrams with it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -48,10 +51,15 @@ TEMPLATES = {
 }
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """Pairs of adjacent words, lower-cased, without punctuation."""
+def word_pairs(text: str) -> list[tuple[str, str]]:
+    """Pairs of adjacent words in order, lower-cased, without punctuation."""
     words = re.findall(r"\w+", text.lower())
-    return frozenset(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def bigrams(text: str) -> frozenset[tuple[str, str]]:
+    """The different pairs of adjacent words."""
+    return frozenset(word_pairs(text))
 
 
 class Matcher:
@@ -60,6 +68,7 @@ class Matcher:
     def __init__(self, templates: dict[str, list[str]], least: float) -> None:
         self.least = least
         self.templates = [(name, bigrams(t)) for name, texts in templates.items() for t in texts]
+        self.lengths = [len(word_pairs(t)) for texts in templates.values() for t in texts]
         self.with_bigram: dict[tuple[str, str], list[int]] = defaultdict(list)
         for i, (_, pairs) in enumerate(self.templates):
             for pair in pairs:
@@ -69,31 +78,71 @@ class Matcher:
         sizes = [len(pairs) for _, pairs in self.templates]
         self.smallest, self.largest = min(sizes) * self.ratio, max(sizes) / self.ratio
 
+    def shared(self, pairs: frozenset[tuple[str, str]]) -> dict[int, int]:
+        """How many of ``pairs`` each template has, if any."""
+        shared: dict[int, int] = defaultdict(int)
+        for pair in self.with_bigram.keys() & pairs:
+            for i in self.with_bigram[pair]:
+                shared[i] += 1
+        return shared
+
     def compare(self, passage: str) -> tuple[float, str] | None:
         """The Dice coefficient and licence of the template that ``passage`` is
         most like, if it is enough like any."""
         # A bigram takes up at least four characters, so longer sets need longer texts.
         if len(passage) < 4 * self.smallest:
             return None
-        pairs = bigrams(passage)
+        return self.likest(bigrams(passage))
+
+    def likest(self, pairs: frozenset[tuple[str, str]]) -> tuple[float, str] | None:
+        """``compare`` for the bigrams of a passage."""
         if not self.smallest <= len(pairs) <= self.largest:
             return None
-        shared: dict[int, int] = defaultdict(int)
-        for pair in pairs & self.with_bigram.keys():
-            for i in self.with_bigram[pair]:
-                shared[i] += 1
+        shared = self.shared(pairs)
         dice = lambda i: 2 * shared[i] / (len(pairs) + len(self.templates[i][1]))
         best = max(((dice(i), self.templates[i][0]) for i in shared), default=(0.0, ""))
         return best if best[0] >= self.least else None
 
+    def stretches(self, pairs: list[tuple[str, str]], distinct: frozenset[tuple[str, str]]) -> Iterator[tuple[float, str]]:
+        """Coefficient and licence of the notices within a text of these ``pairs``.
+
+        Licences have wording in common, so of stretches that overlap only the
+        likest counts.
+        """
+        found = []
+        for i, n in self.shared(distinct).items():
+            name, template = self.templates[i]
+            # A stretch that is enough like the template has at least so many of its bigrams.
+            least, length = self.ratio * len(template), self.lengths[i]
+            if n < least:
+                continue
+            hits = [at for at, pair in enumerate(pairs) if pair in template]
+            end = 0
+            for first, at in enumerate(hits):
+                while end < len(hits) and hits[end] < at + length:
+                    end += 1
+                if end - first >= least:
+                    stretch = set(pairs[at:at + length])
+                    both = len(stretch & template)
+                    dice = 2 * both / (len(stretch) + len(template))
+                    if dice >= self.least:
+                        found.append((dice, both, name, at, hits[end - 1]))
+        taken: list[tuple[int, int]] = []
+        for dice, _, name, start, last in sorted(found, reverse=True):
+            at = bisect(taken, (start, last))
+            if (at == 0 or taken[at - 1][1] < start) and (at == len(taken) or taken[at][0] > last):
+                taken.insert(at, (start, last))
+                yield dice, name
+
     def scan(self, text: str | None) -> dict[str, float]:
         """The best coefficient of each licence over the passages of a whole text."""
         best: dict[str, float] = {}
         text = text or ""
-        paragraphs = re.split(r"\n\s*\n", text)
-        passages = {*text.split("\n"), *paragraphs, text}
-        for passage in passages:
-            if found := self.compare(passage):
+        pairs = word_pairs(text)
+        distinct = frozenset(pairs)
+        passages = {*text.split("\n"), *re.split(r"\n\s*\n", text)} - {text}
+        for found in (self.likest(distinct), *map(self.compare, passages), *self.stretches(pairs, distinct)):
+            if found:
                 dice, name = found
                 best[name] = max(best.get(name, 0.0), dice)
         return best
