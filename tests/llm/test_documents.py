@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickfold.llm.decontamination import find_contamination, near_matches
 from tickfold.llm.licences import licence_notices
 from tickfold.llm.mixing import mix_sources, mixed_documents
-from tickfold.llm.near_duplicates import near_duplicates, without_near_duplicates
+from tickfold.llm.near_duplicates import SAMPLES, near_duplicates, similar_nodes, without_near_duplicates
 from tickfold.llm.sharding import shard_by_bytes
 
 SCHEMA = "doc_id long, text string, source string, size string, `odd.name` string"
@@ -191,6 +191,16 @@ def test_a_large_group_of_ever_less_like_copies_keeps_all_links(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(smallest))
 
 
+def test_pairs_that_only_seem_to_share_an_earlier_band_are_compared(spark):
+    # Made-up samples: each pair differs in the first one only, so in some pairs
+    # a short hash of it is the same.
+    text = " ".join(words(50, 9))
+    nodes = [(i, i, 46.0, [i] + [100 * (i // 2) + k for k in range(10_000, 10_000 + SAMPLES - 1)]) for i in range(3000)]
+    classes = similar_nodes(spark.createDataFrame(nodes, "node long, text_hash long, weight double, samples array<int>"),
+                            spark.createDataFrame([(i, text) for i in range(3000)], "text_hash long, text string"), {})
+    assert {r["node"]: r["class"] for r in classes.collect()} == {i: i - i % 2 for i in range(3000)}
+
+
 def test_licences(spark):
     texts = [(1, "Intro\nReleased under the MIT Licence.\nmore"), (2, "This work is licensed under the GNU General Public License, version 3."), (3, "under the"), (4, None), (5, ""),
              (6, "a\n\nLicensed under the Apache License,\nVersion 2.0.\n\nb"), (7, "LICENSED UNDER CC BY-NC 4.0")]
