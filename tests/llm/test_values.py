@@ -116,3 +116,22 @@ def test_pseudonyms_keep_form_and_links(spark):
     datetime.strptime(new.split("born ")[1][:10], "%Y-%m-%d")
     assert new.endswith("@mail.example.") and "jo.doe7" not in new
     assert pseudonymise(docs, "another").where("doc_id = 2").first()["text"] != card
+
+
+def test_cards_next_to_other_numbers(spark):
+    """The card numbers are public test numbers; all else is made up."""
+    card = "4111 1111 1111 1111"
+    texts = ["{}", "{} 737", "{} 05/27", "12 {}", "0527 {} 737", "{} {}", "{} 10.0.0.1", "{} 1984-02-29", "no. 77-{}-123 4567 89"]
+    lists = [" ".join(str(n) for n in range(10, 400)), "1234 " * 3000]
+    rows = [(i, t.replace("{}", card)) for i, t in enumerate(texts)] + [(100, lists[0]), (101, lists[1]), (102, "378282246310005 1234"), (103, "3782 822463 10005 1234")]
+    found = {r["doc_id"]: r for r in pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "a key").collect()}
+    new = found[0]["text"]
+    assert new != card
+    for i, text in enumerate(texts):
+        if i in (6, 7):
+            assert found[i]["text"].startswith(f"{new} ") and found[i]["text"] != text.replace("{}", new) and found[i]["n_replaced"] == 2
+        else:
+            assert found[i]["text"] == text.replace("{}", new) and found[i]["n_replaced"] == text.count("{}")
+    assert found[100]["text"] == lists[0] and found[100]["n_replaced"] == 0
+    assert found[102]["text"].endswith(" 1234") and found[102]["n_replaced"] == found[103]["n_replaced"] == 1
+    assert found[102]["text"].replace(" ", "") == found[103]["text"].replace(" ", "")
