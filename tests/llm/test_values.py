@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickfold.llm.neighbours import nearest_neighbours
 from tickfold.llm.pseudonyms import permute_number, permute_text, pseudonymise
 from tickfold.llm.quality import fit_quality, with_quality
-from tickfold.llm.toxicity import fit_toxicity, with_toxicity
+from tickfold.llm.toxicity import fit_toxicity, toxic_content, with_toxicity
 from tickfold.llm.url_lists import check_urls
 
 
@@ -71,6 +71,14 @@ def test_classifiers_on_held_out_texts(spark):
     assert all(0 <= s <= 1 for s in (*quality.values(), *toxicity.values())) and len(toxicity) == len(quality) == 902
 
 
+def test_all_telling_words_are_learned():
+    """Made-up words: each of 400 is in 30 of the toxic texts and no other."""
+    telling = [f"{i:03d}grumble" for i in range(400)]
+    toxic = [" ".join(telling[(i // 30 * 40 + k) % 400] for k in range(40)) for i in range(300)]
+    content = toxic_content(toxic, ["plain words of no interest"] * 300).decode()
+    assert all(f" {word} " in content for word in telling)
+
+
 def test_classifiers_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")

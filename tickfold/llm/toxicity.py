@@ -27,8 +27,8 @@ WINDOW_WORDS = 12
 #: Bytes that the toxic dictionary must save for a window to count.
 THRESHOLDS = (1, 2, 4)
 PIECE_LENGTHS = (5, 6, 8, 11)
-TOXIC_BYTES = 1500
-ORDINARY_BYTES = 32768
+#: Bounds of the two dictionaries.
+TOXIC_BYTES = ORDINARY_BYTES = 32768
 #: A piece is toxic if it is at least this many times as frequent there.
 LEAST_RATIO = 8.0
 
@@ -69,7 +69,7 @@ def toxic_content(toxic: Iterable[str], ordinary: Iterable[str]) -> bytes:
     content = ""
     for _, piece in sorted(telling, reverse=True):
         if piece not in content:
-            if len(content) + len(piece) > TOXIC_BYTES:
+            if len((piece + content).encode("utf-8", "surrogatepass")) > TOXIC_BYTES:
                 break
             content = piece + content
     return content.encode("utf-8", "surrogatepass")
