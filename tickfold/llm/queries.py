@@ -9,9 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm.decontamination import find_contamination
-from tickfold.llm.frames import CAPITALS, SMALL
 from tickfold.llm.licences import licence_notices
-from tickfold.llm.manifest import fold, row_digest, siblings, with_proofs
 from tickfold.llm.mixing import mix_sources
 from tickfold.llm.near_duplicates import near_duplicates
 from tickfold.llm.neighbours import nearest_neighbours
@@ -90,18 +88,3 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names in a notice."""
     return licence_notices(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licences")
-
-
-def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """A digest of every document, its place under the root of all, and an audit.
-
-    Documents are grouped by language.  The audit lower-cases the text of a third
-    of them and checks that their proofs then no longer lead to the root.
-    """
-    columns = ["doc_id", "source", "lang", "n_chars", "text"]
-    docs = _table(spark, folder, "documents").select(*columns)
-    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", CAPITALS, SMALL)).otherwise(F.col("text"))
-    leaves = docs.select("doc_id", "lang", row_digest(*map(F.col, columns)).alias("leaf"), row_digest(*map(F.col, columns[:-1]), text).alias("found"))
-    proved = with_proofs(leaves, "lang", "doc_id")
-    return (proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"), fold(F.col("found"), F.col("proof")).alias("folded_root"))
-            .withColumn("verified", F.col("folded_root") == F.col("root")))
