@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.llm.decontamination import find_contamination
+from tickfold.llm.language_model import fit_language_model, log_likelihoods
 from tickfold.llm.licences import licence_notices
 from tickfold.llm.mixing import mix_sources
 from tickfold.llm.near_duplicates import near_duplicates
@@ -88,3 +89,10 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names in a notice."""
     return licence_notices(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licences")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model of six sevenths of them."""
+    docs, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _fold(7) == 2
+    model = fit_language_model(docs.where(~held_out))
+    return log_likelihoods(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
