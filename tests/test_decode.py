@@ -123,7 +123,7 @@ def test_backfill_is_idempotent(spark, sf001):
 
 @pytest.mark.parametrize("text,reason", [
     ('{"price":1} xyz', "invalid_json"), ('{"price":1}{"price":2}', "invalid_json"), ('{"price":1},{"price":2}', "invalid_json"),
-    ('{"price":1}] junk', "invalid_json"), (' {"price":1}\n', None), ("null", "not_object"), ("", "invalid_json")])
+    ('{"price":1}] junk', "invalid_json"), ('{"price":1},"end"] junk', "invalid_json"), (' {"price":1}\n', None), ("null", "not_object"), ("", "invalid_json")])
 def test_text_after_the_json_value_is_invalid(spark, text, reason):
     """Made-up payloads, deliberately malformed."""
     records = spark.createDataFrame([(None, text.encode(), "t", 0, 1, ARRIVAL, 0)], TOPIC_SCHEMA)

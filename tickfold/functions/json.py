@@ -14,11 +14,17 @@ def parse_json(text: Column) -> Column:
 
     Spark's own parser stops after the first value and ignores what follows.
     Here the text is read as the first of two array elements, so anything
-    after its value breaks the array or moves its last element.
+    after its value breaks the array or moves the last element.  That one is a
+    hash of the text, which the text itself can't hold.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+    mark = F.xxhash64(text).cast("string")
+
+    def value(pair: Column) -> Column:
+        whole = (F.try_variant_get(pair, "$[1]", "string") == mark) & F.variant_get(pair, "$[2]", "variant").isNull()
+        return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+
+    # Bound to a name by transform, so that the text is parsed once.
+    return F.get(F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))), value), F.lit(0))
 
 
 def epoch_millis(millis: Column) -> Column:

@@ -63,6 +63,11 @@ def trade_rollup(ticks: DataFrame, width: int = TRADE_WIDTH, exact: bool = False
         F.count(F.lit(1)).alias("ticks_30sec"),
         F.sum("volume").alias("volume_30sec"),
     )
+    return trade_columns(agg, exact)
+
+
+def trade_columns(agg: DataFrame, exact: bool = False) -> DataFrame:
+    """The trade rollup of buckets whose sums and extremes are known."""
     out = agg.select(
         F.col("_w.start").alias("timestamp"), "symbol", "trades_30sec", "ticks_30sec",
         ratio6(F.col("trades_30sec").cast(_WIDE), F.col("ticks_30sec")).alias("avg_trades_per_tick"),
@@ -86,6 +91,11 @@ def price_rollup(ticks: DataFrame, width: int = PRICE_WIDTH, exact: bool = False
         F.sum("price").alias("_sp"),
         *_vwap_parts(),
     )
+    return price_columns(agg, exact)
+
+
+def price_columns(agg: DataFrame, exact: bool = False) -> DataFrame:
+    """The price rollup of buckets whose sums and extremes are known."""
     out = agg.select(
         F.col("_w.start").alias("timestamp"), "symbol", "current_price", "open_price", "high_price", "low_price",
         "volume_10sec", "trades_10sec", "tick_count",
@@ -109,6 +119,11 @@ def risk_rollup(ticks: DataFrame, width: int = RISK_WIDTH, exact: bool = False)
         F.count(F.lit(1)).alias("price_updates_20sec"),
         *_vwap_parts(),
     )
+    return risk_columns(agg, exact)
+
+
+def risk_columns(agg: DataFrame, exact: bool = False) -> DataFrame:
+    """The risk rollup of buckets whose sums and extremes are known."""
     out = agg.select(
         F.col("_w.start").alias("timestamp"), "symbol", "current_price",
         ratio6(F.col("_sp"), F.col("price_updates_20sec")).alias("avg_price_20sec"),
@@ -140,6 +155,11 @@ def momentum_rollup(ticks: DataFrame, width: int = MOMENTUM_WIDTH, exact: bool =
         # does not.
         F.size(F.collect_set("price")).cast("bigint").alias("unique_prices"),
     )
+    return momentum_columns(agg, exact)
+
+
+def momentum_columns(agg: DataFrame, exact: bool = False) -> DataFrame:
+    """The momentum rollup of buckets whose sums and extremes are known."""
     out = agg.select(
         F.col("_w.start").alias("timestamp"), "symbol", "current_price", "period_open", "high_15sec", "low_15sec",
         "volume_15sec", "trades_15sec", "tick_count_15sec",

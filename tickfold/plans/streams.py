@@ -19,11 +19,13 @@ from tickfold.functions.columns import to_double
 from tickfold.operators import analytics as A
 from tickfold.operators import maintenance as M
 from tickfold.operators import rollups as R
+from tickfold.operators.dashboard import symbol_dashboard
 from tickfold.operators.monitoring import view_row_counts
 from tickfold.plans.catalog import Catalog
 from tickfold.schemas import TICK_COLUMNS
 from tickfold.session import job_dir
 from tickfold.streaming import jobs as J
+from tickfold.streaming.live import LiveFeed
 from tickfold.streaming.replay import replay
 from tickfold.streaming.tables import latest
 from tickfold.streaming.sources import frame_file_stream, tick_file_stream, topic_file_stream
@@ -147,9 +149,9 @@ def feed_liveness_stream(spark: SparkSession, folder: str, slices: int = SLICES)
     periods = f"{work}/periods"
     with state_partitions(spark):
         replay(cat.frames(), ["received_at", "frame_id"], f"{work}/replay", slices,
-               lambda feed: _run(J.start_feed_liveness_stream(frame_file_stream(spark, feed), periods,
+               lambda feed: _run(J.start_feed_liveness_stream(frame_file_stream(spark, feed), periods, f"{work}/alerts",
                                                               f"{work}/checkpoint", trigger=ONCE)))
-    return J.liveness_report(latest(spark, periods, ["period_start"]))
+    return J.liveness_report(J.period_counts(spark, periods))
 
 
 def live_dashboard_refresh(spark: SparkSession, folder: str, slices: int = SLICES) -> DataFrame:
@@ -183,3 +185,17 @@ def live_dashboard_refresh(spark: SparkSession, folder: str, slices: int = SLICE
         views[f"{kind}_analytics"] = view(served)
         views[f"{kind}_analytics"].createOrReplaceTempView(f"{kind}_analytics")
     return view_row_counts(views)
+
+
+def feed_to_dashboard(spark: SparkSession, folder: str, slices: int = 2) -> DataFrame:
+    """The live chain from captured feed frames to each symbol's current state.
+
+    Its queries run at the same time; after each slice of the frames all are
+    stopped and later go on from their checkpoints.
+    """
+    cat = Catalog(spark, folder)
+    feed = LiveFeed(spark, job_dir(spark, "live-feed"))
+    with state_partitions(spark):
+        replay(cat.frames(), ["received_at", "frame_id"], f"{feed.folder}/replay", slices,
+               lambda frames: feed.catch_up(frame_file_stream(spark, frames), frame_file_stream(spark, frames)))
+    return symbol_dashboard(feed.rollups())
