@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.session import shared_dir
@@ -27,6 +28,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let jobs started here delete their shuffle files as soon as they end.
+
+    A job of many small steps, each stored, would otherwise leave the files of all
+    of them on disk until the driver happens to collect its garbage.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def free_names(df: DataFrame, names: Iterable[str]) -> list[str]:
     """Working column names like ``names`` that ``df`` doesn't use."""
     taken = {c.lower() for c in df.columns}
