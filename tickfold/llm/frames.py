@@ -28,6 +28,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def packed(df: DataFrame, task_rows: int = 250_000) -> DataFrame:
+    """``df`` stored, and read again by one task for every so many rows.
+
+    For narrow tables that shrink: with one task left, Spark joins and groups them
+    without any exchange.
+    """
+    df = stored(df)
+    return df.coalesce(1 + df.count() // task_rows)
+
+
 @contextmanager
 def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let jobs started here delete their shuffle files as soon as they end.
