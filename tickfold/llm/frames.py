@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.session import shared_dir
+from tickfold.session import job_dir, shared_dir
 
 #: Words for exact matching: runs of ASCII letters, ASCII digits and any
 #: character beyond ASCII.
@@ -28,13 +28,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as a compressed table in the shared checkpoint folder.
+
+    Unlike a checkpoint it tells Spark its size, so that joins with it are
+    planned by that: a small table is sent to the others instead of exchanging both.
+    """
+    path = job_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def packed(df: DataFrame, task_rows: int = 250_000) -> DataFrame:
-    """``df`` stored, and read again by one task for every so many rows.
+    """``df`` written, and read again by one task for every so many rows.
 
     For narrow tables that shrink: with one task left, Spark joins and groups them
     without any exchange.
     """
-    df = stored(df)
+    df = written(df)
     return df.coalesce(1 + df.count() // task_rows)
 
 
