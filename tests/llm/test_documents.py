@@ -8,14 +8,16 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tickfold.llm.decontamination import find_contamination, near_matches
 from tickfold.llm.licences import licence_notices
 from tickfold.llm.mixing import mix_sources, mixed_documents
-from tickfold.llm.near_duplicates import SAMPLES, near_duplicates, similar_nodes, without_near_duplicates
+from tickfold.llm.near_duplicates import SAMPLES, near_duplicates, similar_nodes, weight_parts, without_near_duplicates
 from tickfold.llm.sharding import shard_by_bytes
+from tickfold.llm.shingles import shingles
 
 SCHEMA = "doc_id long, text string, source string, size string, `odd.name` string"
 
@@ -147,6 +149,17 @@ def test_near_copies_share_a_class(docs, rows):
     assert kept == Counter({r[0] for r in rows if not (r[0] and (1000 < r[0] < 2000 or 2000 < r[0] < 3000))})
 
 
+def test_weights_in_parts_never_hide_what_texts_share():
+    texts = [" ".join(words(n, seed)[:cut] + words(n, 3)) for n in (1, 40, 400) for seed in (1, 2) for cut in (0, 5, n)]
+    bags = [(h, n * 1.5) for h, n in map(shingles, texts)]
+    parts = weight_parts(np.concatenate([h for h, _ in bags]), np.concatenate([w for _, w in bags]), np.cumsum([0, *[len(h) for h, _ in bags]]))
+    for (a, weights_a), parts_a in zip(bags, parts):
+        assert parts_a.sum() == pytest.approx(weights_a.sum())
+        for (b, weights_b), parts_b in zip(bags, parts):
+            _, i, j = np.intersect1d(a, b, return_indices=True)
+            assert np.minimum(parts_a, parts_b).sum() >= np.minimum(weights_a[i], weights_b[j]).sum() * (1 - 1e-6)
+
+
 def test_near_duplicates_agree_with_all_pairs(spark):
     """Made-up chains of edits around the threshold."""
     rows = []
