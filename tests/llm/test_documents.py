@@ -8,13 +8,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tickfold.llm.decontamination import find_contamination, near_matches
 from tickfold.llm.licences import licence_notices
 from tickfold.llm.mixing import mix_sources, mixed_documents
-from tickfold.llm.near_duplicates import SAMPLES, near_duplicates, similar_nodes, without_near_duplicates
+from tickfold.llm.near_duplicates import SAMPLES, near_duplicates, signed_texts, similar_nodes, without_near_duplicates
 from tickfold.llm.sharding import shard_by_bytes
 
 SCHEMA = "doc_id long, text string, source string, size string, `odd.name` string"
@@ -179,7 +180,7 @@ def test_a_large_group_of_ever_less_like_copies_keeps_all_links(spark):
 
     bags = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
     in_texts = Counter(x for bag in bags for x in bag)
-    weight = {x: 1 - math.log10(max(n / len(rows), 0.1)) for x, n in in_texts.items()}
+    weight = {x: 1 - math.log10(n / len(rows)) for x, n in in_texts.items()}
     total = lambda bag: sum(map(weight.get, bag))
     smallest = list(range(len(rows)))
     for a, b in itertools.combinations(range(len(rows)), 2):
@@ -191,13 +192,25 @@ def test_a_large_group_of_ever_less_like_copies_keeps_all_links(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(smallest))
 
 
+def test_every_shingle_weighs_by_its_own_number_of_documents(spark):
+    # Made-up texts: a passage that 3 of 60 share, in one of them twice, and copies.
+    passage = " ".join(words(12, 5))
+    texts = [(i, " ".join(words(20, 500 + i)) + (f" {passage}" * (1 + (i == 2)) if i < 3 else ""), 1 + i % 3) for i in range(30)]
+    bag = lambda t: Counter(tuple(t.split()[j:j + 5]) for j in range(len(t.split()) - 4))
+    in_documents = Counter(x for _, t, n in texts for x in bag(t) for _ in range(n))
+    expected = {i: sum(k * (1 + math.log10(60 / in_documents[x])) for x, k in bag(t).items()) for i, t, _ in texts}
+    found = signed_texts(spark.createDataFrame(texts, "text_hash long, text string, copies long")).collect()
+    assert {r["text_hash"]: r["weight"] for r in found} == pytest.approx(expected, rel=1e-5)
+
+
 def test_pairs_that_only_seem_to_share_an_earlier_band_are_compared(spark):
     # Made-up samples: each pair differs in the first one only, so in some pairs
     # a short hash of it is the same.
     text = " ".join(words(50, 9))
-    nodes = [(i, i, 46.0, [i] + [100 * (i // 2) + k for k in range(10_000, 10_000 + SAMPLES - 1)]) for i in range(3000)]
-    classes = similar_nodes(spark.createDataFrame(nodes, "node long, text_hash long, weight double, samples array<int>"),
-                            spark.createDataFrame([(i, text) for i in range(3000)], "text_hash long, text string"), {})
+    rarity = np.ones(46, dtype=np.float32).tobytes()
+    nodes = [(i, i, 46.0, [i] + [100 * (i // 2) + k for k in range(10_000, 10_000 + SAMPLES - 1)], rarity) for i in range(3000)]
+    classes = similar_nodes(spark.createDataFrame(nodes, "node long, text_hash long, weight double, samples array<int>, rarity binary"),
+                            spark.createDataFrame([(i, text) for i in range(3000)], "text_hash long, text string"))
     assert {r["node"]: r["class"] for r in classes.collect()} == {i: i - i % 2 for i in range(3000)}
 
 
