@@ -203,6 +203,14 @@ def test_every_shingle_weighs_by_its_own_number_of_documents(spark):
     assert {r["text_hash"]: r["weight"] for r in found} == pytest.approx(expected, rel=1e-5)
 
 
+def test_texts_around_a_passage_that_some_documents_share_all_stay(spark):
+    # Made-up texts: 8 of 100 share most of their words, but what is their own is rarer.
+    passage = words(91, 6)
+    texts = [(i, " ".join((passage if i < 8 else words(91, 700 + i)) + words(10, 900 + i))) for i in range(100)]
+    kept = without_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(100))
+
+
 def test_pairs_that_only_seem_to_share_an_earlier_band_are_compared(spark):
     # Made-up samples: each pair differs in the first one only, so in some pairs
     # a short hash of it is the same.
