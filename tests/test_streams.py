@@ -17,6 +17,7 @@ from tickfold.operators.maintenance import dedup_ticks
 from tickfold.plans import feed, ingest, streams, ticks
 from tickfold.plans.catalog import Catalog
 from tickfold.schemas import TICK_SCHEMA, TOPIC_SCHEMA
+from tickfold.streaming import replay as replays
 from tickfold.streaming.jobs import not_future, start_dedup_stream, start_ingest_stream
 from tickfold.streaming.sources import tick_file_stream, topic_file_stream
 from tickfold.streaming.tables import append_version, latest, new_version
@@ -126,3 +127,13 @@ def test_a_new_checkpoint_over_an_old_table_serves_new_values(spark):
     for n in (5, 6):
         append_version(spark.createDataFrame([("AAA", n)], "symbol string, n long"), table, new_version())
     assert [tuple(r) for r in latest(spark, table, ["symbol"]).collect()] == [("AAA", 6)]
+
+
+def test_a_replay_sorts_a_slice_in_as_many_tasks_as_its_rows_ask_for(spark, monkeypatch):
+    monkeypatch.setattr(replays, "TASK_ROWS", 500)
+    monkeypatch.setattr(replays, "FEW_ROWS", 10_000)
+    work, seen = f"{spark.conf.get('spark.checkpoint.dir')}/sized-replay", []
+    capture = spark.range(10_000).select((F.col("id") * 7919 % 10_000).alias("at"))
+    replays.replay(capture, ["at"], work, 2, lambda feed: seen.append(sorted(r["at"] for r in spark.read.parquet(feed).collect())))
+    assert len(seen) == 2 and seen[1] == list(range(10_000)) and seen[0] == list(range(len(seen[0]))) and 4_000 < len(seen[0]) < 6_000
+    assert max(r["count"] for r in spark.read.parquet(f"{work}/stage").groupBy(F.input_file_name()).count().collect()) < 1_500
