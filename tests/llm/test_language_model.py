@@ -76,6 +76,16 @@ def test_counts_match_plain_python_and_contexts_help(spark, texts, common, monke
     assert all(math.isfinite(r["score"]) and r["score"] < 0 for r in found)
 
 
+def test_texts_beyond_the_first_windows_teach_the_model_too(spark, texts, monkeypatch):
+    monkeypatch.setattr(L, "FIRST_WINDOWS", 1)
+    docs = spark.createDataFrame(texts[:300], "doc_id long, text string").repartition(2)
+    many = docs.where("doc_id % 3 <> 0").crossJoin(spark.range(30)).select("text")
+    total = lambda: sum(r["score"] for r in L.log_likelihoods(docs.where("doc_id % 3 = 0"), L.fit_language_model(many)).collect())
+    fitted = total()
+    monkeypatch.setattr(L, "fitted_to_all", lambda texts, model: model.weights)
+    assert fitted > total()
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     model = L.fit_language_model(docs.limit(0))

@@ -7,6 +7,7 @@ of the work of scoring every unit.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,8 @@ CLASSES = 32
 UNITS = CLASSES * CLASSES
 BATCH = 256
 RATE = 0.01
+#: Scores go no further from 0, so that no exponential is 0 or infinite.
+MOST = 60
 
 Weights = dict[str, np.ndarray]
 
@@ -47,6 +50,17 @@ class _Pass:
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
 
 
+def _sums(a: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, which stays; faster than numpy's for short rows."""
+    return a @ np.ones((a.shape[-1], 1), a.dtype)
+
+
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    """Of ``scores`` that were brought between -MOST and MOST, in place."""
+    np.minimum(np.maximum(scores, -MOST, out=scores), MOST, out=scores)
+    return np.exp(scores)
+
+
 def _forward(w: Weights, before: np.ndarray) -> _Pass:
     x = w["unit"][before] + w["place"]
     look = x @ w["look"]
@@ -54,8 +68,8 @@ def _forward(w: Weights, before: np.ndarray) -> _Pass:
     seen = q @ k.transpose(0, 2, 1)
     seen *= np.float32(WIDTH ** -0.5)
     seen += _FUTURE
-    np.exp(np.minimum(seen, 60, out=seen), out=seen)
-    seen /= seen.sum(-1, keepdims=True)
+    np.exp(np.minimum(seen, MOST, out=seen), out=seen)
+    seen /= _sums(seen)
     found = seen @ v
     h = x + found @ w["mix"]
     up = np.maximum(h @ w["up"] + w["up_bias"], 0)
@@ -72,11 +86,8 @@ def _by_class(units: np.ndarray) -> tuple[np.ndarray, list[slice]]:
 
 def _log_share(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Log of the share that column ``own`` of each row has of the row's exponentials."""
-    found = scores[np.arange(len(own)), own]
-    highest = scores.max(-1, keepdims=True)
-    scores -= highest
-    np.exp(scores, out=scores)
-    return found - highest[:, 0] - np.log(scores.sum(-1))
+    total = _sums(_exponentials(scores))[:, 0]
+    return scores[np.arange(len(own)), own] - np.log(total)
 
 
 def log_probabilities(w: Weights, windows: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -101,8 +112,8 @@ def _gradients(w: Weights, windows: np.ndarray) -> Weights:
     rows = flat(p.last)
 
     def error(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
-        scores = np.exp(scores - scores.max(-1, keepdims=True))
-        scores /= scores.sum(-1, keepdims=True)
+        scores = _exponentials(scores)
+        scores /= _sums(scores)
         scores[np.arange(len(own)), own] -= 1
         return scores / np.float32(len(units))
 
@@ -147,29 +158,35 @@ def trained(windows: np.ndarray, steps: int, counts: np.ndarray, seed: int = 1)
     w["member_bias"] = np.log(by_class / by_class.sum(1, keepdims=True)).astype(np.float32)
     if not len(windows):
         return w | {name: np.zeros_like(w[name]) for name in ("class", "member")}
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     random = np.random.Generator(np.random.PCG64(seed))
-    for step in range(1, steps + 1):
-        g = _gradients(w, windows[random.integers(len(windows), size=BATCH)])
-        rate = RATE * min(1, step / 50, 3 * (1 - step / (steps + 1)))
+    batches = (windows[random.integers(len(windows), size=BATCH)] for _ in range(steps))
+    return descended(w, batches, lambda step: RATE * min(1, step / 50, 3 * (1 - step / (steps + 1))))
+
+
+def descended(w: Weights, batches: Iterable[np.ndarray], rate: Callable[[int], float]) -> Weights:
+    """``w`` after a step of Adam for each batch of windows, at the ``rate`` of its number; smaller batches count less."""
+    w = {k: v.copy() for k, v in w.items()}
+    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    for step, batch in enumerate(batches, 1):
+        g, size = _gradients(w, batch), rate(step) * len(batch) / BATCH
         for k in w:
             mean[k] += 0.1 * (g[k] - mean[k])
             square[k] += 0.01 * (g[k] ** 2 - square[k])
-            w[k] -= np.float32(rate) * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
+            w[k] -= np.float32(size) * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
     return w
 
 
-def windows_of(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows over one text's ``units`` and the place from which each scores.
+def windows_of(units: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
+    """Windows over one text's ``units``, each ``stride`` after the last, and the place from which each scores.
 
     Every unit is scored once: the first window scores all of its units, later
     ones only those that no window before them held.  Short ones are filled up
     with unit 0, which nothing before it sees.
     """
     n = len(units)
-    count = 1 + max(0, -(-(n - WINDOW) // STRIDE))
-    line = np.zeros((count - 1) * STRIDE + WINDOW + 1, dtype=np.int32)
+    count = 1 + max(0, -(-(n - WINDOW) // stride))
+    line = np.zeros((count - 1) * stride + WINDOW + 1, dtype=np.int32)
     line[0], line[1:n + 1] = UNITS, units
-    first = np.full(count, WINDOW - STRIDE)
+    first = np.full(count, WINDOW - stride)
     first[0] = 0
-    return np.lib.stride_tricks.sliding_window_view(line, WINDOW + 1)[::STRIDE], first
+    return np.lib.stride_tricks.sliding_window_view(line, WINDOW + 1)[::stride], first

@@ -8,7 +8,10 @@ in the corpus.
 1. Words are counted over all training texts, in every partition by itself first.
 2. Pieces are counted from the different words.  The commonest become the model's
    units; others share a unit and divide its probability by their counts.
-3. The model is fitted to at most ``FIT_WINDOWS`` windows, picked evenly by hash.
+3. The model is fitted to all training texts: every task goes on from the same weights
+   through all texts of its own, and the results are averaged by the windows behind
+   them.  A short fit to ``FIRST_WINDOWS`` windows, picked evenly by hash, gives the
+   weights to go on from.
 4. Every text is scored in overlapping windows.  Counts of common words (at most
    ``COMMON_WORDS``) go along with the model; the few words that are left meet
    theirs in a join.
@@ -24,6 +27,7 @@ from dataclasses import dataclass, field, replace
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -31,7 +35,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tickfold.llm import attention
-from tickfold.llm.attention import UNITS, WINDOW, Weights, log_probabilities, trained, windows_of
+from tickfold.llm.attention import BATCH, UNITS, WINDOW, Weights, descended, log_probabilities, trained, windows_of
 from tickfold.llm.frames import quoted, stored
 
 # These functions run in Python workers; ship them by value so that executors
@@ -39,8 +43,10 @@ from tickfold.llm.frames import quoted, stored
 for _module in (sys.modules[__name__], attention):
     cloudpickle.register_pickle_by_value(_module)
 
-FIT_WINDOWS = 50_000
+FIRST_WINDOWS = 50_000
 STEPS = 600
+#: How far a step goes on all texts, and tasks whose weights are averaged together first.
+RATE, AVERAGED = 0.002, 32
 COMMON_WORDS = 400_000
 #: Different words that a task counts or remembers at a time.
 HELD_WORDS = 500_000
@@ -122,11 +128,12 @@ def fit_language_model(texts: DataFrame, vocabulary: str | None = None, *, text_
     of_unit = pieces.set_units(by_piece)
 
     # Twice as many windows as wanted, more or less, then the first by hash.
-    share = min(1.0, 2 * FIT_WINDOWS * attention.STRIDE / max(1, by_piece.sum()))
+    share = min(1.0, 2 * FIRST_WINDOWS * attention.STRIDE / max(1, by_piece.sum()))
     some = texts.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    windows = some.mapInArrow(_some_windows(pieces), "units array<int>").orderBy(F.xxhash64("units"), "units").limit(FIT_WINDOWS).toArrow()["units"].combine_chunks()
+    windows = some.mapInArrow(_some_windows(pieces), "units array<int>").orderBy(F.xxhash64("units"), "units").limit(FIRST_WINDOWS).toArrow()["units"].combine_chunks()
     windows = windows.flatten().to_numpy().reshape(-1, WINDOW + 1)
-    weights = trained(windows, min(STEPS, 50 + 5 * len(windows) // attention.BATCH), of_unit)
+    weights = trained(windows, min(STEPS, 50 + 5 * len(windows) // BATCH), of_unit)
+    weights = fitted_to_all(texts, LanguageModel(pieces, weights, {}, None, n_tokens, n_distinct, n_texts))
 
     # Words are as common as the highest power of two that few enough reach.
     sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().orderBy(F.col("power").desc()).collect()
@@ -140,6 +147,27 @@ def fit_language_model(texts: DataFrame, vocabulary: str | None = None, *, text_
     return LanguageModel(pieces, weights, dict(zip(common["word"].to_pylist(), common["n"].to_pylist())), counts.where(F.col("n") < least), n_tokens, n_distinct, n_texts)
 
 
+def fitted_to_all(texts: DataFrame, model: LanguageModel) -> Weights:
+    """The weights of ``model`` after every one of the ``texts`` was learned from once.
+
+    Only sums over ``AVERAGED`` tasks at a time reach the driver.
+    """
+    names = list(model.weights)
+
+    def add_up(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("task")
+        total = sum(n * np.frombuffer(w, np.float32).astype(np.float64) for n, w in zip(found["n"], found["weights"]))
+        return pd.DataFrame({"task": found["task"].min(), "n": [found["n"].sum()], "weights": [total.tobytes()]})
+
+    sums = (texts.mapInArrow(_fit(model), "n long, weights binary").withColumn("task", F.spark_partition_id())
+            .groupBy(F.floor(F.col("task") / AVERAGED)).applyInPandas(add_up, "task int, n long, weights binary").orderBy("task").collect())
+    if not sums:
+        return model.weights
+    mean = sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["n"] for r in sums)
+    ends = np.cumsum([model.weights[k].size for k in names])
+    return {k: part.astype(np.float32).reshape(model.weights[k].shape) for k, part in zip(names, np.split(mean, ends[:-1]))}
+
+
 def log_likelihoods(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The logarithm (base 10) of the probability of each text of ``docs``.
 
@@ -229,28 +257,64 @@ class _Words:
         return self.ids[np.arange(sizes.sum()) + np.repeat(first - begins, sizes)], begins
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, about ``BLOCK`` bytes of text at a time."""
+    for batch in batches:
+        size, start = 0, 0
+        for i in range(batch.num_rows):
+            size += len(batch["text"][i].as_py() or "")
+            if size > BLOCK or i == batch.num_rows - 1:
+                yield batch.slice(start, i + 1 - start)
+                size, start = 0, i + 1
+
+
+def _fit(model: LanguageModel):
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        words = _Words(model)
+        for block in _blocks(batches):
+            _, _, ids, _, _, ends = _read(block, words)
+            units = model.pieces.unit[ids]
+            found = np.concatenate([windows_of(units[a:b], WINDOW)[0] for a, b in zip(np.append(0, ends[:-1]), ends)])
+            yield from (found[i:i + BATCH] for i in range(0, len(found), BATCH))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = 0
+
+        def counted() -> Iterator[np.ndarray]:
+            nonlocal n
+            for batch in windows(batches):
+                n += len(batch)
+                yield batch
+
+        weights = descended(model.weights, counted(), lambda step: RATE * min(1, step / 50))
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([b"".join(w.tobytes() for w in weights.values())], pa.binary())], ["n", "weights"])
+    return run
+
+
 def _score(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words(model)
-        for batch in batches:
-            size, start = 0, 0
-            for i in range(batch.num_rows):
-                size += len(batch["text"][i].as_py() or "")
-                if size > BLOCK or i == batch.num_rows - 1:
-                    yield _scored(batch.slice(start, i + 1 - start), words)
-                    size, start = 0, i + 1
+        for block in _blocks(batches):
+            yield _scored(block, words)
     return run
 
 
-def _scored(batch: pa.RecordBatch, known: _Words) -> pa.RecordBatch:
-    """A row for each text of ``batch`` with its sums, and one for each rare word in it."""
-    model = known.model
+def _read(batch: pa.RecordBatch, known: _Words) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts of ``batch`` and their numbers, all pieces, how many words each text has,
+    and where each word's pieces begin and each text's end."""
     texts = [[*words_of(t), b""] for t in batch["text"].to_pylist()]
     words = [w for t in texts for w in t]
     numbers = known.look_up(words)
     ids, begins = known.pieces(numbers)
     lengths = np.array([len(t) for t in texts])
-    ends = np.append(begins, len(ids))[np.cumsum(lengths)]
+    return words, numbers, ids, lengths, begins, np.append(begins, len(ids))[np.cumsum(lengths)]
+
+
+def _scored(batch: pa.RecordBatch, known: _Words) -> pa.RecordBatch:
+    """A row for each text of ``batch`` with its sums, and one for each rare word in it."""
+    model = known.model
+    words, numbers, ids, lengths, begins, ends = _read(batch, known)
     units = model.pieces.unit[ids]
     parts = [windows_of(units[a:b]) for a, b in zip(np.append(0, ends[:-1]), ends)]
     windows, first = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
@@ -267,7 +331,7 @@ def _scored(batch: pa.RecordBatch, known: _Words) -> pa.RecordBatch:
     at = np.cumsum(lengths) - lengths
     sums = [np.add.reduceat(x, at) for x in (n > 0, base, score)]
     rare = np.flatnonzero(n == 0) if model.n_tokens else np.empty(0, np.int64)
-    owner = np.repeat(np.arange(len(texts)), lengths)[rare]
+    owner = np.repeat(np.arange(len(lengths)), lengths)[rare]
     rows = batch["row"].to_numpy()
     none = np.zeros(len(rare))
     # No word has a space in it, so the texts' own rows meet no count.
