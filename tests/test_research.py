@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql
 from tickfold.operators import rollups as R
 from tickfold.operators.duckdb_sql import statement
-from tickfold.operators.research import judged_ticks
+from tickfold.operators.research import judged_ticks, market_alpha
 from tickfold.plans import research
 from tickfold.plans.catalog import Catalog
+from tickfold.schemas import TICK_SCHEMA
 
 JOBS = {"clean_tick_table": research.clean_tick_table, "signal_backtest": research.signal_backtest, "market_alpha": research.market_alpha}
 
@@ -33,6 +36,16 @@ def test_every_tick_is_judged_once_and_clean_ones_stay_clean(spark, data_root, t
     assert judged_ticks(clean).where("reason is not null").count() == 0
 
 
+def test_a_price_that_never_changes_has_no_correlation(spark):
+    # Made-up hourly prices: one symbol stands still, the other doesn't.
+    blank = dict.fromkeys(TICK_SCHEMA.fieldNames())
+    ticks = [blank | {"symbol": s, "seq": h, "timestamp": datetime(2024, 1, 2, h), "ingested_at": datetime(2024, 1, 2, h), "price": Decimal(p)}
+             for s, prices in (("AAA", (5, 5, 5, 5, 5)), ("BBB", (5, 6, 5, 8, 7))) for h, p in enumerate(prices)]
+    found = {r["symbol"]: r for r in market_alpha(spark.createDataFrame(ticks, TICK_SCHEMA)).collect()}
+    assert (found["AAA"]["hours"], found["AAA"]["beta"], found["AAA"]["correlation"]) == (4, 0, None)
+    assert found["BBB"]["correlation"] == 1
+
+
 @pytest.mark.parametrize("table", ["sf0.01", "odd"])
 def test_gaps_match_a_list_of_all_buckets(spark, data_root, table):
     folder = f"{data_root}/{table}"

@@ -63,7 +63,9 @@ def market_alpha(ticks: DataFrame, least_hours: int = 3) -> DataFrame:
     varies = lambda c: F.min(c) < F.max(c)
     fitted = returns.join(market, "hour").groupBy("symbol").agg(
         F.count(F.lit(1)).alias("hours"), F.regr_slope("own", "market").alias("beta"), F.regr_intercept("own", "market").alias("alpha"),
-        F.corr("own", "market").alias("correlation"), varies("market").alias("_line"), (varies("market") & varies("own")).alias("_both"))
+        # NULL for constant returns, where F.corr fails.
+        F.try_divide(F.covar_pop("own", "market"), F.stddev_pop("own") * F.stddev_pop("market")).alias("correlation"),
+        varies("market").alias("_line"), (varies("market") & varies("own")).alias("_both"))
     enough = F.col("hours") >= least_hours
     line = lambda c, known: F.round(F.when(enough & F.col(known), F.col(c)), 12).alias(c)
     return hours.select("symbol").distinct().join(fitted, "symbol", "left").select(
