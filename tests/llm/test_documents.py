@@ -9,13 +9,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tickfold.llm.decontamination import find_contamination, near_matches
 from tickfold.llm.licences import licence_notices
 from tickfold.llm.mixing import mix_sources, mixed_documents
-from tickfold.llm.near_duplicates import SAMPLES, near_duplicates, signed_texts, similar_nodes, without_near_duplicates
+from tickfold.llm.near_duplicates import SAMPLES, from_planes, near_duplicates, planes, signed_texts, similar_nodes, without_near_duplicates
 from tickfold.llm.sharding import shard_by_bytes
 
 SCHEMA = "doc_id long, text string, source string, size string, `odd.name` string"
@@ -169,6 +170,14 @@ def test_near_duplicates_agree_with_all_pairs(spark):
     assert all(found[i] >= root[i] for i in bags)
 
 
+def test_stored_counts_come_back_and_compress():
+    counts = np.array([1, 2, 1, 1 << 40, 3] + [1] * 10_000)
+    assert (from_planes(planes(counts)) == counts).all() and len(from_planes(planes(counts[:0]))) == 0
+    hashes = np.sort(np.random.default_rng(1).integers(1 << 44, size=100_000))
+    size = lambda x: len(pa.compress(x, codec="lz4_raw", asbytes=True))
+    assert size(planes(np.diff(hashes, prepend=0))) < 0.6 * size(hashes.tobytes())
+
+
 def test_a_large_group_of_ever_less_like_copies_keeps_all_links(spark):
     # Made-up copies with 0 to 9 changed words: links end at some number of changes.
     rows = []
