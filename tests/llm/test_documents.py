@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tickfold.llm import near_duplicates as near_duplicates_module
 from tickfold.llm.decontamination import find_contamination, near_matches
 from tickfold.llm.licences import licence_notices
 from tickfold.llm.mixing import mix_sources, mixed_documents
@@ -201,6 +202,26 @@ def test_a_large_group_of_ever_less_like_copies_keeps_all_links(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(smallest))
 
 
+def test_a_large_group_of_half_like_copies_needs_few_comparisons(spark, monkeypatch):
+    # Made-up copies of one text, always two with the same 4 changed words: only those two are alike enough.
+    rows = []
+    for i in range(400):
+        pick, text = random.Random(i // 2), words(110, 12)
+        for place in pick.sample(range(5, 105), 4):
+            text[place] = f"new{i // 2}x{place}"
+        rows.append((i, " ".join([*text, f"end{i}"])))
+    compared, similar_pairs = [], near_duplicates_module.similar_pairs
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, texts)
+
+    monkeypatch.setattr(near_duplicates_module, "similar_pairs", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_every_shingle_weighs_by_its_own_number_of_documents(spark):
     # Made-up texts: a passage that 3 of 60 share, in one of them twice, and copies.
     passage = " ".join(words(12, 5))
