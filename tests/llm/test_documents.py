@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -222,6 +223,16 @@ def test_a_large_group_of_half_like_copies_needs_few_comparisons(spark, monkeypa
     assert sum(compared) < 10 * len(rows)
 
 
+def test_near_duplicates_leave_only_the_classes_on_disk(spark):
+    text = "the quick brown fox jumps over the lazy dog near the old mill"
+    docs = spark.createDataFrame([(2, text), (1, text), (1, text), (None, text), (3, text + " today"), (4, "?!"), (5, None), (5, None)], "doc_id long, text string")
+    tables = lambda: set(Path(spark.conf.get("spark.checkpoint.dir")).glob("table-*"))
+    before = tables()
+    kept = without_near_duplicates(docs)
+    assert len(tables() - before) == 1
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 5, 5]
+
+
 def test_every_shingle_weighs_by_its_own_number_of_documents(spark):
     # Made-up texts: a passage that 3 of 60 share, in one of them twice, and copies.
     passage = " ".join(words(12, 5))
