@@ -137,3 +137,14 @@ def test_a_replay_sorts_a_slice_in_as_many_tasks_as_its_rows_ask_for(spark, monk
     replays.replay(capture, ["at"], work, 2, lambda feed: seen.append(sorted(r["at"] for r in spark.read.parquet(feed).collect())))
     assert len(seen) == 2 and seen[1] == list(range(10_000)) and seen[0] == list(range(len(seen[0]))) and 4_000 < len(seen[0]) < 6_000
     assert max(r["count"] for r in spark.read.parquet(f"{work}/stage").groupBy(F.input_file_name()).count().collect()) < 1_500
+
+
+def test_larger_captures_get_more_state_partitions(spark, monkeypatch):
+    monkeypatch.setattr(streams, "STATE_ROWS", 10)
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before, found = spark.conf.get(key), []
+    for n in (0, 40 * (cores + 5), 400 * (cores + 5)):
+        with streams.state_partitions(spark.range(n), 4):
+            found.append(int(spark.conf.get(key)))
+    assert found == [cores, cores + 5, 10 * (cores + 5)]
+    assert spark.conf.get(key) == before
